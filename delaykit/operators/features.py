@@ -60,13 +60,13 @@ def flight_labels(flights: DataFrame, threshold: float = 15.0) -> DataFrame:
     )
 
 
-def _lookups(carrier_dim: DataFrame, airport_dim: DataFrame, reviews: DataFrame):
+def lookups(carrier_dim: DataFrame, airport_dim: DataFrame, reviews: DataFrame) -> tuple:
+    """The four lookup frames (carrier, origin, destination, review), broadcast after a size check."""
     carriers = bounded_broadcast(carrier_dim.select(
         F.col("iata_code").alias("carrier_code"), "carrier_id"))
-    origins = bounded_broadcast(airport_dim.select(
-        F.col("iata_code").alias("origin_code"), F.col("airport_id").alias("origin_id")))
-    dests = bounded_broadcast(airport_dim.select(
-        F.col("iata_code").alias("dest_code"), F.col("airport_id").alias("dest_id")))
+    airports = bounded_broadcast(airport_dim.select("iata_code", "airport_id"))
+    origins = airports.select(F.col("iata_code").alias("origin_code"), F.col("airport_id").alias("origin_id"))
+    dests = airports.select(F.col("iata_code").alias("dest_code"), F.col("airport_id").alias("dest_id"))
     revs = bounded_broadcast(reviews.select(
         F.col("iata_code").alias("carrier_code"), "review_id",
         F.col("rating").alias("airline_rating"),
@@ -75,7 +75,7 @@ def _lookups(carrier_dim: DataFrame, airport_dim: DataFrame, reviews: DataFrame)
 
 
 def prepare_flights(flights: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame,
-                    reviews: DataFrame, threshold: float = 15.0) -> DataFrame:
+                    reviews: DataFrame, threshold: float = 15.0, lookup_frames: tuple | None = None) -> DataFrame:
     """Flights joined to the reference lists, ready for features.
 
     Inner joins on cleaned codes drop unknown codes; a carrier with n review
@@ -83,7 +83,7 @@ def prepare_flights(flights: DataFrame, carrier_dim: DataFrame, airport_dim: Dat
     and rows without a distance are left out (see :func:`flight_rejects`).
     Cancelled flights and repeated deliveries are kept.
     """
-    carriers, origins, dests, revs = _lookups(carrier_dim, airport_dim, reviews)
+    carriers, origins, dests, revs = lookup_frames or lookups(carrier_dim, airport_dim, reviews)
     f = clean_flights(flights).where(
         F.col("distance").isNotNull() & F.coalesce(F.col("diverted") != 1.0, F.lit(True)))
     joined = (f.join(carriers, "carrier_code")

@@ -28,6 +28,13 @@ class Inputs:
     carriers: DataFrame
     airports: DataFrame
     reviews: DataFrame
+    lookup_frames: tuple | None = None
+
+    def lookups(self) -> tuple:
+        """Size-checked broadcast lookups, built once per set of inputs."""
+        if self.lookup_frames is None:
+            self.lookup_frames = ft.lookups(self.carriers, self.airports, self.reviews)
+        return self.lookup_frames
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -41,7 +48,8 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 def prepared_rows(inp: Inputs) -> DataFrame:
-    return ft.prepare_flights(inp.flights, inp.carriers, inp.airports, inp.reviews)
+    return ft.prepare_flights(inp.flights, inp.carriers, inp.airports, inp.reviews,
+                              lookup_frames=inp.lookups())
 
 
 def training_rows(prepared: DataFrame, scoring_year: int = SCORING_YEAR) -> DataFrame:
