@@ -58,9 +58,19 @@ def folder_of(file_name: str | Column) -> Column:
     return F.regexp_extract(c, r"^(.*)/[^/]*$", 1)
 
 
-def drop_headers(lines: DataFrame, max_header_texts: int = 100_000) -> DataFrame:
-    """Lines without each file's first line and without copies of it in the same file."""
-    firsts = lines.where(F.col("line_no") == 1).select("file_name", "line")
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(file_name, line) of each file's first line."""
+    return lines.where(F.col("line_no") == 1).select("file_name", "line")
+
+
+def drop_headers(lines: DataFrame, firsts: DataFrame | None = None,
+                 max_header_texts: int = 100_000) -> DataFrame:
+    """Lines without each file's first line and without copies of it in the same file.
+
+    ``firsts`` (file_name, line) gives the first lines when they are not all
+    among ``lines`` (a stream, for example); by default they are taken from it.
+    """
+    firsts = file_headers(lines) if firsts is None else firsts
     texts = firsts.select("line").distinct()
     n = texts.limit(max_header_texts + 1).count()
     if n > max_header_texts:
@@ -72,10 +82,10 @@ def drop_headers(lines: DataFrame, max_header_texts: int = 100_000) -> DataFrame
     return plain.unionByName(kept)
 
 
-def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
+def data_lines(lines: DataFrame, prefix: str, firsts: DataFrame | None = None) -> DataFrame:
     """Lines of files under ``prefix``, without headers and short junk lines."""
     scoped = lines.where(F.col("file_name").startswith(prefix))
-    return drop_headers(scoped).where(F.length("line") > SHORT_LINE)
+    return drop_headers(scoped, firsts).where(F.length("line") > SHORT_LINE)
 
 
 def unquote(field: Column) -> Column:
@@ -88,7 +98,7 @@ def _num(field: Column, kind: str) -> Column:
     return F.trim(F.translate(field, '"', "")).try_cast(kind)
 
 
-def parse_modern(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_modern(lines: DataFrame, firsts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(flights, rejects) from modern on-time lines.
 
     Fields split on commas outside double quotes and are unquoted; codes are
@@ -97,7 +107,7 @@ def parse_modern(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Blank delays become NULL. The label is 1.0 when cancelled or the arrival
     delay is missing or above 15 minutes.
     """
-    src = data_lines(lines, MODERN_PREFIX).select(
+    src = data_lines(lines, MODERN_PREFIX, firsts).select(
         "file_name", "line_no", F.split("line", QUOTED_COMMA).alias("f"))
     cols = []
     for name, pos, kind in MODERN_FIELDS:
