@@ -9,8 +9,8 @@ Three jobs read them:
 * :func:`parse_legacy` types the 31-field layout, where the count of filled
   trailing fields tells on time (25), cancelled (26) or delayed (31).
 
-Parsing is built-in column expressions (split, try_cast), so it runs inside
-whole-stage codegen. Header lines are found without shuffling the lines: the
+Parsing is built-in column expressions (from_csv, split, try_cast), so it
+runs inside the JVM. Header lines are found without shuffling the lines: the
 distinct header texts (one per layout in practice) are broadcast after a size
 check, and only lines equal to one of them are checked against their own
 file's first line.
@@ -26,8 +26,8 @@ from delaykit.functions.columns import clean_text, disruption_label
 # Lines of at most this many characters are junk (empty, ',,,,', 'EOF', control characters).
 SHORT_LINE = 10
 
-# Comma outside double quotes: an even number of quotes follows it to the end of the line.
-QUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A double-quoted section; removing these leaves only the separating commas.
+QUOTED_SECTION = '"[^"]*"'
 
 MODERN_PREFIX = "landing/modern/"
 LEGACY_PREFIX = "landing/legacy/"
@@ -88,10 +88,10 @@ def data_lines(lines: DataFrame, prefix: str, firsts: DataFrame | None = None) -
     return drop_headers(scoped, firsts).where(F.length("line") > SHORT_LINE)
 
 
-def unquote(field: Column) -> Column:
-    """A CSV field's value: outer double quotes removed and doubled quotes undone."""
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field.rlike('^".*"$') & (F.length(field) >= 2), inner).otherwise(field)
+def field_count(line: Column) -> Column:
+    """Number of CSV fields: commas outside double quotes, plus one."""
+    bare = F.regexp_replace(line, QUOTED_SECTION, "")
+    return F.length(bare) - F.length(F.translate(bare, ",", "")) + 1
 
 
 def _num(field: Column, kind: str) -> Column:
@@ -101,23 +101,26 @@ def _num(field: Column, kind: str) -> Column:
 def parse_modern(lines: DataFrame, firsts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(flights, rejects) from modern on-time lines.
 
-    Fields split on commas outside double quotes and are unquoted; codes are
-    then trimmed and stripped of quotes. A line is rejected when it
+    Fields are read with Spark's CSV parser (double quotes honoured); codes
+    are then trimmed and stripped of quotes. A line is rejected when it
     has fewer than 21 fields or a required field is blank or not a number.
     Blank delays become NULL. The label is 1.0 when cancelled or the arrival
     delay is missing or above 15 minutes.
     """
+    width = max(pos for _, pos, _ in MODERN_FIELDS) + 1
+    schema = ", ".join(f"f{i} string" for i in range(width))
     src = data_lines(lines, MODERN_PREFIX, firsts).select(
-        "file_name", "line_no", F.split("line", QUOTED_COMMA).alias("f"))
+        "file_name", "line_no", field_count(F.col("line")).alias("n_fields"),
+        F.from_csv("line", schema, {"mode": "PERMISSIVE"}).alias("f"))
     cols = []
     for name, pos, kind in MODERN_FIELDS:
-        field = unquote(F.get(F.col("f"), pos))
+        field = F.col("f").getField(f"f{pos}")
         if kind == "code":
             value = F.when(clean_text(field) != "", clean_text(field))
         else:
             value = _num(field, kind)
         cols.append(value.alias(name))
-    typed = src.select("file_name", "line_no", F.size("f").alias("n_fields"), *cols)
+    typed = src.select("file_name", "line_no", "n_fields", *cols)
     problem = F.when(F.col("n_fields") < MODERN_MIN_FIELDS,
                      F.concat(F.lit("too_few_fields:"), F.col("n_fields").cast("string")))
     for name in MODERN_REQUIRED:
