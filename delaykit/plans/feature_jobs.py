@@ -40,7 +40,7 @@ class Inputs:
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The flight table and the three cleaned reference lists."""
     return Inputs(
-        flights=read_table(spark, data_dir, "flight_legs"),
+        flights=read_table(spark, data_dir, "flight_legs", spread_rows=True),
         carriers=carrier_dimension(read_table(spark, data_dir, "carriers")),
         airports=airport_dimension(read_table(spark, data_dir, "airports")),
         reviews=reviews_scan(read_table(spark, data_dir, "carrier_reviews")),

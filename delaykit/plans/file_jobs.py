@@ -68,7 +68,7 @@ def csv_compact(spark: SparkSession, data_dir: str, path: str | None = None) ->
     (folder, line, is_header).
     """
     path = path or new_folder(spark, "compacted")
-    compacted = fc.compact_folders(read_table(spark, data_dir, "flight_csv_lines"))
+    compacted = fc.compact_folders(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
     fc.write_compacted(compacted, path)
     return compacted
 
@@ -76,7 +76,7 @@ def csv_compact(spark: SparkSession, data_dir: str, path: str | None = None) ->
 def flight_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed, labelled flights from the modern delivered files; rejects are written beside them."""
     folder = folder or new_folder(spark, "flight_csv_ingest")
-    flights, rejects = fc.parse_modern(read_table(spark, data_dir, "flight_csv_lines"))
+    flights, rejects = fc.parse_modern(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
     write_parquet(rejects, f"{folder}/rejects")
     return write_parquet(flights, f"{folder}/flights")
 
@@ -84,7 +84,7 @@ def flight_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = N
 def legacy_flight_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed flights from the legacy 31-field files; rejects (with field counts) written beside them."""
     folder = folder or new_folder(spark, "legacy_flight_ingest")
-    flights, rejects = fc.parse_legacy(read_table(spark, data_dir, "flight_csv_lines"))
+    flights, rejects = fc.parse_legacy(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
     write_parquet(rejects, f"{folder}/rejects")
     return write_parquet(flights, f"{folder}/flights")
 

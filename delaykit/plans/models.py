@@ -29,7 +29,7 @@ from delaykit.operators import metrics as mt
 from delaykit.operators import sampling as sp
 from delaykit.plans.feature_jobs import FeatureTables, build_feature_tables
 from delaykit.session import new_folder
-from delaykit.sources.tables import bounded_broadcast, write_parquet
+from delaykit.sources.tables import bounded_broadcast, spread, write_parquet
 
 SEED = 42
 IDS = ["record_id", "review_id"]
@@ -44,7 +44,8 @@ def make_classifier(name: str, n_features: int = len(FEATURE_COLUMNS), features_
                     seed: int = SEED, **overrides):
     """A classifier by name, with the application's settings."""
     if name == "random_forest":
-        params = dict(numTrees=65, maxDepth=12, subsamplingRate=0.9, minInstancesPerNode=3, seed=seed)
+        params = dict(numTrees=65, maxDepth=12, subsamplingRate=0.9, minInstancesPerNode=3, seed=seed,
+                      maxMemoryInMB=1024)
         params.update(overrides)
         return RandomForestClassifier(featuresCol=features_col, labelCol="label", **params)
     if name == "perceptron":
@@ -77,7 +78,8 @@ def make_regressor(name: str, features_col: str = "features", seed: int = SEED,
         params.update(overrides)
         return IsotonicRegression(featuresCol=features_col, labelCol="label", **params)
     if name == "random_forest":
-        params = dict(numTrees=65, maxDepth=12, subsamplingRate=0.9, minInstancesPerNode=3, seed=seed)
+        params = dict(numTrees=65, maxDepth=12, subsamplingRate=0.9, minInstancesPerNode=3, seed=seed,
+                      maxMemoryInMB=1024)
         params.update(overrides)
         return RandomForestRegressor(featuresCol=features_col, labelCol="label", **params)
     raise ValueError(f"unknown regressor {name!r}; choose one of {REGRESSORS}")
@@ -138,8 +140,9 @@ def for_classifier(name: str, rows: DataFrame) -> DataFrame:
 
 
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
-    """Fit with the rows cached for the iterative passes, then release them."""
-    cached = rows.cache()
+    """Fit with the rows spread over the cores and cached for the iterative
+    passes, then release them."""
+    cached = spread(rows).cache()
     try:
         return pipeline.fit(cached)
     finally:

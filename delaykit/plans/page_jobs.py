@@ -9,7 +9,7 @@ from delaykit.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "review_pages")
+    return read_table(spark, data_dir, "review_pages", spread_rows=True)
 
 
 def html_review_cards(spark: SparkSession, data_dir: str) -> DataFrame:

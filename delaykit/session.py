@@ -24,12 +24,18 @@ RECOMMENDED_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "delaykit", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM is the whole cluster; its 1 GiB default is too small.
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -7,9 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+
+    With ``spread_rows``, a table that arrives in fewer splits than the
+    session has cores is spread over them (see :func:`spread`).
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: the session's parallelism)
+    when it has fewer partitions than that; otherwise return it unchanged.
+
+    A large input already has many splits, so this costs nothing there; a
+    small file (one row group is one split) would otherwise keep every later
+    stage on a single core.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
