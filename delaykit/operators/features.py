@@ -60,17 +60,26 @@ def flight_labels(flights: DataFrame, threshold: float = 15.0) -> DataFrame:
     )
 
 
-def lookups(carrier_dim: DataFrame, airport_dim: DataFrame, reviews: DataFrame) -> tuple:
+def dimension_sizes(carrier_dim: DataFrame, airport_dim: DataFrame, reviews: DataFrame,
+                    max_rows: int = 1_000_000) -> dict:
+    """Bounded row counts of the three reference lists (one small job each)."""
+    return {name: df.limit(max_rows + 1).count()
+            for name, df in (("carriers", carrier_dim), ("airports", airport_dim), ("reviews", reviews))}
+
+
+def lookups(carrier_dim: DataFrame, airport_dim: DataFrame, reviews: DataFrame,
+            sizes: dict | None = None) -> tuple:
     """The four lookup frames (carrier, origin, destination, review), broadcast after a size check."""
+    sizes = sizes or dimension_sizes(carrier_dim, airport_dim, reviews)
     carriers = bounded_broadcast(carrier_dim.select(
-        F.col("iata_code").alias("carrier_code"), "carrier_id"))
-    airports = bounded_broadcast(airport_dim.select("iata_code", "airport_id"))
+        F.col("iata_code").alias("carrier_code"), "carrier_id"), known_rows=sizes["carriers"])
+    airports = bounded_broadcast(airport_dim.select("iata_code", "airport_id"), known_rows=sizes["airports"])
     origins = airports.select(F.col("iata_code").alias("origin_code"), F.col("airport_id").alias("origin_id"))
     dests = airports.select(F.col("iata_code").alias("dest_code"), F.col("airport_id").alias("dest_id"))
     revs = bounded_broadcast(reviews.select(
         F.col("iata_code").alias("carrier_code"), "review_id",
         F.col("rating").alias("airline_rating"),
-        F.col("num_of_reviews").alias("num_of_airline_reviews")))
+        F.col("num_of_reviews").alias("num_of_airline_reviews")), known_rows=sizes["reviews"])
     return carriers, origins, dests, revs
 
 
@@ -99,21 +108,28 @@ def prepare_flights(flights: DataFrame, carrier_dim: DataFrame, airport_dim: Dat
 
 
 def flight_rejects(flights: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame,
-                   reviews: DataFrame) -> DataFrame:
+                   reviews: DataFrame, sizes: dict | None = None) -> DataFrame:
     """Every flight record the feature jobs leave out, with its first failing reason.
 
     Checks in order: null_distance, unknown_carrier, unknown_origin,
     unknown_dest, no_review, diverted. Passing records are absent.
     """
-    def present(df: DataFrame, code_col: str, alias: str, flag: str) -> DataFrame:
+    sizes = sizes or dimension_sizes(carrier_dim, airport_dim, reviews)
+
+    def present(df: DataFrame, rows: int, code_col: str, alias: str, flag: str) -> DataFrame:
+        # Distinct codes of a list are at most its rows, so the list's size bounds them.
         return bounded_broadcast(df.select(F.col(code_col).alias(alias)).distinct()
-                                 .withColumn(flag, F.lit(True)))
+                                 .withColumn(flag, F.lit(True)), known_rows=rows)
 
     f = clean_flights(flights)
-    joined = (f.join(present(carrier_dim, "iata_code", "carrier_code", "has_carrier"), "carrier_code", "left")
-               .join(present(airport_dim, "iata_code", "origin_code", "has_origin"), "origin_code", "left")
-               .join(present(airport_dim, "iata_code", "dest_code", "has_dest"), "dest_code", "left")
-               .join(present(reviews, "iata_code", "carrier_code", "has_review"), "carrier_code", "left"))
+    joined = (f.join(present(carrier_dim, sizes["carriers"], "iata_code", "carrier_code", "has_carrier"),
+                     "carrier_code", "left")
+               .join(present(airport_dim, sizes["airports"], "iata_code", "origin_code", "has_origin"),
+                     "origin_code", "left")
+               .join(present(airport_dim, sizes["airports"], "iata_code", "dest_code", "has_dest"),
+                     "dest_code", "left")
+               .join(present(reviews, sizes["reviews"], "iata_code", "carrier_code", "has_review"),
+                     "carrier_code", "left"))
     reason = (F.when(F.col("distance").isNull(), "null_distance")
                .when(F.col("has_carrier").isNull(), "unknown_carrier")
                .when(F.col("has_origin").isNull(), "unknown_origin")
@@ -158,20 +174,22 @@ def overall_mean(training_rows: DataFrame, value: str) -> float | None:
 
 def attach_features(rows: DataFrame, daily_counts: DataFrame, carrier_means: DataFrame,
                     origin_means: DataFrame, carrier_fallback: float | None = None,
-                    origin_fallback: float | None = None) -> DataFrame:
+                    origin_fallback: float | None = None, sizes: dict | None = None) -> DataFrame:
     """Put daily traffic and scaled mean delays on prepared rows.
 
     Without fallbacks, rows whose carrier or origin has no mean row drop
     (inner joins). With a fallback, such keys, and keys whose mean is NULL, take
     the fallback mean before scaling, so no row drops.
     """
-    counts = bounded_broadcast(daily_counts.select(*DAY_KEYS, "date_origin_id", "flights_count"))
+    sizes = sizes or {}
+    counts = bounded_broadcast(daily_counts.select(*DAY_KEYS, "date_origin_id", "flights_count"),
+                               known_rows=sizes.get("daily_counts"))
     cm = carrier_means.select("carrier_id", F.col("mean_delay").alias("carrier_mean"))
     om = origin_means.select("origin_id", F.col("mean_delay").alias("origin_mean"))
     how = "inner" if carrier_fallback is None and origin_fallback is None else "left"
     joined = (rows.join(counts, DAY_KEYS)
-                  .join(bounded_broadcast(cm), "carrier_id", how)
-                  .join(bounded_broadcast(om), "origin_id", how))
+                  .join(bounded_broadcast(cm, known_rows=sizes.get("carriers")), "carrier_id", how)
+                  .join(bounded_broadcast(om, known_rows=sizes.get("airports")), "origin_id", how))
     carrier_mean = F.col("carrier_mean")
     origin_mean = F.col("origin_mean")
     if carrier_fallback is not None:

@@ -29,11 +29,18 @@ class Inputs:
     airports: DataFrame
     reviews: DataFrame
     lookup_frames: tuple | None = None
+    sizes: dict | None = None
+
+    def dimension_sizes(self) -> dict:
+        """Bounded row counts of the reference lists, counted once."""
+        if self.sizes is None:
+            self.sizes = ft.dimension_sizes(self.carriers, self.airports, self.reviews)
+        return self.sizes
 
     def lookups(self) -> tuple:
         """Size-checked broadcast lookups, built once per set of inputs."""
         if self.lookup_frames is None:
-            self.lookup_frames = ft.lookups(self.carriers, self.airports, self.reviews)
+            self.lookup_frames = ft.lookups(self.carriers, self.airports, self.reviews, self.dimension_sizes())
         return self.lookup_frames
 
 
@@ -128,10 +135,12 @@ def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None
     """
     folder = folder or new_folder(spark, "features")
     inp = load_inputs(spark, data_dir)
-    rejects = write_parquet(ft.flight_rejects(inp.flights, inp.carriers, inp.airports, inp.reviews),
-                            f"{folder}/rejects")
+    rejects = write_parquet(ft.flight_rejects(inp.flights, inp.carriers, inp.airports, inp.reviews,
+                                              inp.dimension_sizes()), f"{folder}/rejects")
     prepared = prepared_rows(inp)
     counts = write_parquet(ft.daily_origin_counts(prepared), f"{folder}/daily_origin_traffic")
+    # Means are keyed by carrier and airport ids, so the reference lists bound their size.
+    sizes = dict(inp.dimension_sizes(), daily_counts=counts.count())
     means = materialized_means(spark, inp, means_path or f"{folder}/means", refresh_means, scoring_year)
     carrier_means, origin_means = split_means(means)
     train = training_rows(prepared, scoring_year)
@@ -140,11 +149,11 @@ def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None
         row = train.agg(F.avg("arr_delay"), F.avg("dep_delay")).first()
         carrier_fb, origin_fb = row[0], row[1]
     training = write_parquet(
-        ft.attach_features(train, counts, carrier_means, origin_means),
+        ft.attach_features(train, counts, carrier_means, origin_means, sizes=sizes),
         f"{folder}/training_features")
     scoring = write_parquet(
         ft.attach_features(scoring_rows(prepared, scoring_year), counts, carrier_means, origin_means,
-                           carrier_fb, origin_fb),
+                           carrier_fb, origin_fb, sizes=sizes),
         f"{folder}/scoring_features")
     return FeatureTables(folder, training, scoring, counts, means, rejects)
 
@@ -200,8 +209,8 @@ def flight_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the feature jobs leave out, with their first reason; stored."""
     inp = load_inputs(spark, data_dir)
-    return write_parquet(ft.flight_rejects(inp.flights, inp.carriers, inp.airports, inp.reviews),
-                         new_folder(spark, "flight_rejects"))
+    return write_parquet(ft.flight_rejects(inp.flights, inp.carriers, inp.airports, inp.reviews,
+                                           inp.dimension_sizes()), new_folder(spark, "flight_rejects"))
 
 
 def code_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:

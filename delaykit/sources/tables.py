@@ -62,12 +62,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, known_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
-    The check is a bounded count (at most ``max_rows + 1`` rows are counted).
-    Beyond the bound the frame is returned unhinted and Spark joins it with a
-    shuffle. Call it on small, stored tables so the count is cheap.
+    The check is a bounded count (at most ``max_rows + 1`` rows are counted),
+    skipped when the caller already knows an upper bound (``known_rows``), for
+    example because ``df`` is derived from a table it has counted. Beyond the
+    bound the frame is returned unhinted and Spark joins it with a shuffle.
+    Call it on small, stored tables so the count is cheap.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
