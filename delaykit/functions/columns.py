@@ -24,6 +24,30 @@ FEATURE_COLUMNS = [
 ]
 
 
+# Flight-record columns known before departure, in table order: what a forecast
+# for a future flight may use (delays, taxi and air times, cancellation and
+# diversion are only known afterwards).
+PRE_FLIGHT_COLUMNS = ["year", "month", "day_of_month", "day_of_week", "op_carrier", "tail_num",
+                      "flight_number", "origin", "dest", "distance"]
+
+# The six principal components of the reduced training set.
+COMPONENT_COLUMNS = ["f1", "f2", "f3", "f4", "f5", "f6"]
+
+FEATURE_SETS = {
+    "classification": FEATURE_COLUMNS,
+    "regression": FEATURE_COLUMNS,
+    "components": COMPONENT_COLUMNS,
+    "pre_flight": PRE_FLIGHT_COLUMNS,
+}
+
+
+def feature_set(name: str) -> list[str]:
+    """A named column set: classification, regression, components or pre_flight."""
+    if name not in FEATURE_SETS:
+        raise ValueError(f"unknown feature set {name!r}; choose one of {sorted(FEATURE_SETS)}")
+    return list(FEATURE_SETS[name])
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -120,23 +120,27 @@ class FeatureTables:
     scoring: DataFrame
     daily_counts: DataFrame
     means: DataFrame
-    rejects: DataFrame
+    rejects: DataFrame | None
 
 
 def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None = None,
                          means_path: str | None = None, refresh_means: bool = False,
-                         fallback: bool = False, scoring_year: int = SCORING_YEAR) -> FeatureTables:
+                         fallback: bool = False, scoring_year: int = SCORING_YEAR,
+                         with_rejects: bool = True) -> FeatureTables:
     """Build and store the training and scoring feature tables.
 
     Writes under ``folder``: rejects (records left out, with a reason), daily
     origin traffic, the training means (CSV with a header; reused from
     ``means_path`` when stored there), and both feature tables as Parquet.
     Scoring rows use daily counts of their own period and training means only.
+    Jobs that only need the feature tables can skip the rejects table.
     """
     folder = folder or new_folder(spark, "features")
     inp = load_inputs(spark, data_dir)
-    rejects = write_parquet(ft.flight_rejects(inp.flights, inp.carriers, inp.airports, inp.reviews,
-                                              inp.dimension_sizes()), f"{folder}/rejects")
+    rejects = None
+    if with_rejects:
+        rejects = write_parquet(ft.flight_rejects(inp.flights, inp.carriers, inp.airports, inp.reviews,
+                                                  inp.dimension_sizes()), f"{folder}/rejects")
     prepared = prepared_rows(inp)
     counts = write_parquet(ft.daily_origin_counts(prepared), f"{folder}/daily_origin_traffic")
     # Means are keyed by carrier and airport ids, so the reference lists bound their size.
@@ -165,12 +169,12 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring-year features with daily counts of that year and training means."""
-    return build_feature_tables(spark, data_dir).scoring
+    return build_feature_tables(spark, data_dir, with_rejects=False).scoring
 
 
 def build_scoring_features_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring features where a missing or NULL training mean takes the overall training mean."""
-    return build_feature_tables(spark, data_dir, fallback=True).scoring
+    return build_feature_tables(spark, data_dir, fallback=True, with_rejects=False).scoring
 
 
 # ---------------------------------------------------------------- single-table jobs
@@ -218,3 +222,23 @@ def code_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     return ft.code_mapping_audit(inp.flights, inp.carriers, inp.airports)
 
+
+
+def register_views(spark: SparkSession, inp: Inputs, tables: FeatureTables | None = None) -> list[str]:
+    """Expose the inputs, cleaned reference lists and stored feature tables to SQL.
+
+    Registers session temp views and returns their names: flight_legs,
+    carrier_dim, airport_dim, review_dim, and with ``tables`` also
+    training_features, scoring_features, daily_origin_traffic, delay_means and
+    flight_rejects.
+    """
+    views = {"flight_legs": inp.flights, "carrier_dim": inp.carriers, "airport_dim": inp.airports,
+             "review_dim": inp.reviews}
+    if tables is not None:
+        views.update(training_features=tables.training, scoring_features=tables.scoring,
+                     daily_origin_traffic=tables.daily_counts, delay_means=tables.means)
+        if tables.rejects is not None:
+            views["flight_rejects"] = tables.rejects
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -99,7 +99,7 @@ def export_feature_table(features: DataFrame, path: str, single_file: bool = Fal
 
 def feature_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training feature table written as CSV and read back unchanged."""
-    tables = build_feature_tables(spark, data_dir)
+    tables = build_feature_tables(spark, data_dir, with_rejects=False)
     return export_feature_table(tables.training, f"{tables.folder}/training_features_csv")
 
 
@@ -125,13 +125,13 @@ def read_reduced_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def pca_reduced_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six principal components per complete training row, exported as headerless CSV."""
-    tables = build_feature_tables(spark, data_dir)
+    tables = build_feature_tables(spark, data_dir, with_rejects=False)
     return write_reduced_dataset(reduced_dataset(tables.training), f"{tables.folder}/reduced_csv")
 
 
 def pca_dataset_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reduced set, then read it back with inferred types and positional names."""
-    tables = build_feature_tables(spark, data_dir)
+    tables = build_feature_tables(spark, data_dir, with_rejects=False)
     path = f"{tables.folder}/reduced_csv"
     write_reduced_dataset(reduced_dataset(tables.training), path)
     return read_reduced_dataset(spark, path)

@@ -246,7 +246,7 @@ def fit_and_score_regressor(spark: SparkSession, tables: FeatureTables, name: st
 # ---------------------------------------------------------------- query functions
 
 def _tables(spark: SparkSession, data_dir: str) -> FeatureTables:
-    return build_feature_tables(spark, data_dir)
+    return build_feature_tables(spark, data_dir, with_rejects=False)
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

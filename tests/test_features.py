@@ -70,3 +70,16 @@ def test_materialized_means_reused_and_refreshed(spark, tmp_path, built):
     assert {r.mean_delay for r in kept.collect()} == {99.0}
     refreshed = fj.materialized_delay_means(spark, data_dir, path + "_x", refresh=True)
     check_against_sql(refreshed, data_dir, sql.MATERIALIZED_DELAY_MEANS_SQL)
+
+
+def test_views_and_feature_sets(spark, built):
+    data_dir, t = built
+    names = fj.register_views(spark, fj.load_inputs(spark, data_dir), t)
+    assert "training_features" in names
+    n = spark.sql("SELECT count(*) FROM training_features t JOIN carrier_dim c USING (carrier_id)").first()[0]
+    assert n == t.training.count()
+    from delaykit.functions.columns import feature_set
+    assert feature_set("classification")[:3] == ["month", "day_of_month", "day_of_week"]
+    assert "diverted" not in feature_set("pre_flight") and "arr_delay_new" not in feature_set("pre_flight")
+    with pytest.raises(ValueError):
+        feature_set("everything")
