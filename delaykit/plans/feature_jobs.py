@@ -8,15 +8,18 @@ lineage.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from delaykit.operators import features as ft
 from delaykit.session import new_folder
 from delaykit.sources.dimensions import airport_dimension, carrier_dimension, reviews_scan
-from delaykit.sources.tables import path_exists, read_table, write_csv, write_parquet
+from delaykit.sources.tables import read_table, write_csv, write_parquet
 
 # Flights of this year are scored; earlier years train.
 SCORING_YEAR = 2019
@@ -81,24 +84,36 @@ def compute_means_long(training: DataFrame) -> DataFrame:
     return c.unionByName(o)
 
 
-def read_stored_means(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", "true")
-            .schema("entity string, entity_id int, mean_delay double").csv(path))
+def read_stored_means(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest stored version of the means under ``path``, or None when none is stored."""
+    try:
+        stored = (spark.read.option("header", "true")
+                  .schema("entity string, entity_id int, mean_delay double, version string").csv(path))
+        newest = stored.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+    if newest is None:
+        return None
+    return stored.where(F.col("version") == newest).select(*MEANS_COLUMNS)
 
 
 def materialized_means(spark: SparkSession, inp: Inputs, path: str, refresh: bool = False,
                        scoring_year: int = SCORING_YEAR) -> DataFrame:
     """Stored carrier and origin means: reuse them, or compute and store them.
 
-    When means are stored at ``path`` and ``refresh`` is false they are returned
-    unchanged, even if the flights changed. Otherwise they are computed from the
-    training rows and stored as CSV with a header; stored means are only
-    replaced when ``refresh`` is set.
+    Means are stored as CSV with a header, one folder per version
+    (``path/version=<time>-<id>``). When a version is stored and ``refresh`` is
+    false the newest one is returned unchanged, even if the flights changed.
+    Otherwise the means are computed from the training rows and stored as a
+    new version; stored versions are never overwritten or removed.
     """
-    if path_exists(spark, path) and not refresh:
-        return read_stored_means(spark, path)
+    if not refresh:
+        stored = read_stored_means(spark, path)
+        if stored is not None:
+            return stored
     means = compute_means_long(training_rows(prepared_rows(inp), scoring_year))
-    write_csv(means.coalesce(1), path, header=True, mode="overwrite" if refresh else "errorifexists")
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    write_csv(means.coalesce(1), f"{path}/version={version}", header=True)
     return read_stored_means(spark, path)
 
 

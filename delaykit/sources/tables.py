@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
@@ -53,15 +52,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
         .csv(path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable table folder exists at ``path``."""
-    try:
-        spark.read.format("text").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, known_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 

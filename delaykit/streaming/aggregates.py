@@ -5,8 +5,9 @@ Flight records arrive roughly by load time, some months after the flight.
 No watermark is set: a late record must still update its day, and the state
 is bounded anyway (one entry per calendar day and airport, or per carrier).
 The streams run in update mode; each micro-batch writes the groups it changed
-to ``updates/batch=N`` (overwritten on replay), and the current table is the
-latest version of every group.
+to the table ``updates`` of a :class:`~delaykit.streaming.batches.BatchStore`
+(a replayed batch counts once, nothing is overwritten), and the current table
+is the newest version of every group.
 """
 
 from __future__ import annotations
@@ -18,17 +19,29 @@ from pyspark.sql.streaming import StreamingQuery
 from delaykit.functions.columns import date_origin_key, log_scale
 from delaykit.operators import features as ft
 from delaykit.plans.feature_jobs import SCORING_YEAR
+from delaykit.streaming.batches import BatchStore
 
 
 def _write_updates(out_dir: str):
+    store = BatchStore(out_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        spark = batch.sparkSession
+        if store.committed_attempt(spark, batch_id) is not None:
+            return
+        attempt = store.new_attempt()
+        store.write(batch, "updates", batch_id, attempt)
+        store.commit(spark, batch_id, attempt)
     return write
 
 
-def latest_versions(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest written version of every group."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
+TRAFFIC_UPDATES = "year int, month int, day_of_month int, origin_id int, origin_code string, flights_count bigint"
+MEAN_UPDATES = "carrier_id int, n_rows bigint, n_values bigint, total double"
+
+
+def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest committed version of every group."""
+    updates = BatchStore(out_dir).read(spark, "updates", schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return updates.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch")
 
@@ -60,7 +73,7 @@ def start_daily_traffic(spark: SparkSession, flights: DataFrame, carriers: DataF
 
 
 def daily_traffic_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_versions(spark, out_dir, ft.DAY_KEYS)
+    latest = latest_versions(spark, out_dir, ft.DAY_KEYS, TRAFFIC_UPDATES)
     return latest.select(*ft.DAY_KEYS,
                          date_origin_key("day_of_month", "month", "year", "origin_id", "origin_code")
                          .alias("date_origin_id"), "flights_count")
@@ -78,7 +91,7 @@ def start_carrier_means(spark: SparkSession, flights: DataFrame, carriers: DataF
 
 
 def carrier_means_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_versions(spark, out_dir, ["carrier_id"])
+    latest = latest_versions(spark, out_dir, ["carrier_id"], MEAN_UPDATES)
     mean = F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values"))
     return latest.select("carrier_id", "n_rows", "n_values", mean.alias("mean_delay")) \
         .withColumn("scaled", log_scale("mean_delay"))

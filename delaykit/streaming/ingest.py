@@ -3,16 +3,16 @@
 Lines may arrive in any order, including a file's header (its line 1) after
 other lines of the file. Each micro-batch:
 
-1. records the first lines it brings (``headers/batch=N``);
+1. records the first lines it brings (table ``headers``);
 2. takes its lines plus the lines held back by the previous batch, and splits
    them into lines of files whose header is known and lines still waiting;
-3. parses the known ones exactly as the batch ingest does, writing
-   ``flights/batch=N`` and ``rejects/batch=N``;
-4. holds the waiting lines in ``pending/batch=N`` for the next batch.
+3. parses the known ones exactly as the batch ingest does (tables ``flights``
+   and ``rejects``);
+4. holds the waiting lines for the next batch (table ``pending``).
 
-Every write is keyed by the batch id and overwrites, so a batch replayed after
-a failure or restart replaces its own output: each accepted line is written
-once. The stream's progress lives in its checkpoint folder.
+Outputs go through a :class:`~delaykit.streaming.batches.BatchStore`, so a
+batch replayed after a failure or restart counts once and nothing written
+earlier is overwritten. The stream's progress lives in its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,37 +20,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from delaykit.sources import flight_csv as fc
+from delaykit.streaming.batches import BatchStore
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+LINES = LINE_SCHEMA
+HEADERS = "file_name string, line string"
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, prefix: str = fc.MODERN_PREFIX) -> None:
     """Process one micro-batch of delivered lines (see the module notes)."""
     spark = batch.sparkSession
-    lines = batch.where(F.col("file_name").startswith(prefix)).select("file_name", "line_no", "line")
-    lines = lines.persist()
-    (fc.file_headers(lines).write.mode("overwrite").parquet(f"{out_dir}/headers/batch={batch_id}"))
-    headers = _read_or_empty(spark, f"{out_dir}/headers", "file_name string, line string, batch long")
-    headers = headers.where(F.col("batch") <= batch_id).select("file_name", "line")
-    waiting = _read_or_empty(spark, f"{out_dir}/pending/batch={batch_id - 1}", LINE_SCHEMA)
+    store = BatchStore(out_dir)
+    if store.committed_attempt(spark, batch_id) is not None:
+        return
+    attempt = store.new_attempt()
+    lines = batch.where(F.col("file_name").startswith(prefix)).select("file_name", "line_no", "line").persist()
+    store.write(fc.file_headers(lines), "headers", batch_id, attempt)
+    known = store.read(spark, "headers", HEADERS, upto=batch_id - 1).drop("batch").unionByName(
+        spark.read.parquet(f"{out_dir}/headers/batch={batch_id}/attempt={attempt}"))
+    waiting = store.read(spark, "pending", LINES, batch_id=batch_id - 1).drop("batch")
     candidates = lines.unionByName(waiting)
-    known_files = headers.select("file_name").distinct()
+    known_files = known.select("file_name").distinct()
     ready = candidates.join(known_files, "file_name", "left_semi")
     held = candidates.join(known_files, "file_name", "left_anti")
-    flights, rejects = fc.parse_modern(ready, headers)
-    flights.write.mode("overwrite").parquet(f"{out_dir}/flights/batch={batch_id}")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
-    held.write.mode("overwrite").parquet(f"{out_dir}/pending/batch={batch_id}")
+    flights, rejects = fc.parse_modern(ready, known)
+    store.write(flights, "flights", batch_id, attempt)
+    store.write(rejects, "rejects", batch_id, attempt)
+    store.write(held, "pending", batch_id, attempt)
+    store.commit(spark, batch_id, attempt)
     lines.unpersist()
 
 
@@ -69,10 +68,16 @@ def start_flight_ingest(spark: SparkSession, source: str, out_dir: str, checkpoi
     return writer.start()
 
 
+FLIGHTS = ("file_name string, line_no bigint, year int, month int, day_of_month int, day_of_week int, "
+           "op_carrier string, origin string, dest string, dep_delay_new double, arr_delay_new double, "
+           "cancelled double, diverted double, distance double, label double")
+REJECTS = "file_name string, line_no bigint, reason string"
+
+
 def ingested_flights(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All flights written so far (each accepted line once)."""
-    return spark.read.parquet(f"{out_dir}/flights").drop("batch")
+    """All flights committed so far (each accepted line once)."""
+    return BatchStore(out_dir).read(spark, "flights", FLIGHTS).drop("batch")
 
 
 def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rejects").drop("batch")
+    return BatchStore(out_dir).read(spark, "rejects", REJECTS).drop("batch")

@@ -4,14 +4,14 @@ A day's traffic count is final only when all of its flights have arrived, so
 a prediction can change when more flights of its day arrive. Each micro-batch:
 
 1. prepares its scoring-year flights (reference lookups as in the batch job)
-   and stores them in ``rows/batch=N``;
+   and stores them (table ``rows``);
 2. recounts the days it touched over every stored row of those days;
 3. re-scores all stored rows of those days with the model, loaded once when
-   the stream starts, and the stored training means;
-4. writes them to ``scored/batch=N``.
+   the stream starts, and the stored training means (table ``scored``).
 
-The current predictions are the newest version of every row. Writes are keyed
-by batch id and overwrite, so replayed batches do not duplicate rows.
+The current predictions are the newest version of every row. Outputs go
+through a :class:`~delaykit.streaming.batches.BatchStore`: a replayed batch
+counts once and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -24,26 +24,32 @@ from pyspark.sql.streaming import StreamingQuery
 from delaykit.operators import features as ft
 from delaykit.plans.feature_jobs import SCORING_YEAR, Inputs, split_means
 from delaykit.plans.models import IDS, complete_rows, score
+from delaykit.streaming.batches import BatchStore
 
 
 def score_batch(batch: DataFrame, batch_id: int, inputs: Inputs, model: PipelineModel, means: DataFrame,
                 out_dir: str, scoring_year: int = SCORING_YEAR) -> None:
     spark = batch.sparkSession
+    store = BatchStore(out_dir)
+    if store.committed_attempt(spark, batch_id) is not None:
+        return
+    attempt = store.new_attempt()
     rows = (ft.prepare_flights(batch, inputs.carriers, inputs.airports, inputs.reviews,
                                lookup_frames=inputs.lookups())
             .where(F.col("year") == scoring_year))
-    rows.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/rows/batch={batch_id}")
-    stored_schema = rows.schema.add("batch", "long")
-    stored = (spark.read.schema(stored_schema).parquet(f"{out_dir}/rows")
-              .where(F.col("batch") <= batch_id).select(*rows.columns))
-    touched = (spark.read.schema(rows.schema).parquet(f"{out_dir}/rows/batch={batch_id}")
-               .select(*ft.DAY_KEYS).distinct())
-    day_rows = stored.join(touched, ft.DAY_KEYS, "left_semi")
+    # Stored by day, so recounting the touched days reads only their folders
+    # (dynamic partition pruning of the semi-join below).
+    store.write(rows, "rows", batch_id, attempt, partition_by=["month", "day_of_month"])
+    fresh = spark.read.schema(rows.schema).parquet(f"{out_dir}/rows/batch={batch_id}/attempt={attempt}")
+    earlier = store.read(spark, "rows", rows.schema, upto=batch_id - 1).select(*rows.columns)
+    touched = fresh.select(*ft.DAY_KEYS).distinct()
+    day_rows = earlier.unionByName(fresh).join(touched, ft.DAY_KEYS, "left_semi")
     counts = ft.daily_origin_counts(day_rows)
     carrier_means, origin_means = split_means(means)
     features = ft.attach_features(day_rows, counts, carrier_means, origin_means)
     scored = score(model, complete_rows(features))
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored/batch={batch_id}")
+    store.write(scored, "scored", batch_id, attempt)
+    store.commit(spark, batch_id, attempt)
 
 
 def start_scoring(spark: SparkSession, flights: DataFrame, inputs: Inputs, model_path: str, means: DataFrame,
@@ -59,9 +65,12 @@ def start_scoring(spark: SparkSession, flights: DataFrame, inputs: Inputs, model
     return writer.start()
 
 
+SCORED = "record_id bigint, review_id int, label double, prediction double"
+
+
 def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest prediction of every scored row."""
-    scored = spark.read.parquet(f"{out_dir}/scored")
+    scored = BatchStore(out_dir).read(spark, "scored", SCORED)
     w = Window.partitionBy(*IDS).orderBy(F.col("batch").desc())
     return (scored.withColumn("_n", F.row_number().over(w)).where("_n = 1")
             .select(*IDS, "label", "prediction"))

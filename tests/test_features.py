@@ -63,13 +63,16 @@ def test_materialized_means_reused_and_refreshed(spark, tmp_path, built):
     # A second call reuses the stored file, even when it is told nothing changed.
     again = fj.materialized_delay_means(spark, data_dir, path)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
-    # Stored means win over the flights until a refresh is asked for: doctor the stored file.
+    # Stored means win over the flights until a refresh is asked for: store doctored means.
     doctored = first.withColumn("mean_delay", F.lit(99.0))
-    doctored.coalesce(1).write.mode("overwrite").option("header", "true").csv(path + "_x")
+    doctored.coalesce(1).write.option("header", "true").csv(path + "_x/version=000000000000001-test")
     kept = fj.materialized_delay_means(spark, data_dir, path + "_x")
     assert {r.mean_delay for r in kept.collect()} == {99.0}
     refreshed = fj.materialized_delay_means(spark, data_dir, path + "_x", refresh=True)
     check_against_sql(refreshed, data_dir, sql.MATERIALIZED_DELAY_MEANS_SQL)
+    # The refresh added a version; the doctored one is still stored.
+    versions = spark.read.option("header", "true").csv(path + "_x").select("version").distinct().count()
+    assert versions == 2
 
 
 def test_views_and_feature_sets(spark, built):

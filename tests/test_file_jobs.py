@@ -95,6 +95,7 @@ def test_reference_lists(spark, request, which):
 
 
 def test_review_text_edge_cases(spark):
+    # Made-up review rows covering the odd texts.
     rows = [(1, " C1 ", "Foo, Ltd", "3.5 of 5 bubbles", "9.700"),
             (2, "C1", "'Bar'", "-1 of 5 bubbles", "1,234 reviews"),
             (3, "C2", "Baz", None, ""),
@@ -123,6 +124,7 @@ def test_legacy_ingest_matches_hand_parser(spark, request, which):
 
 
 def test_ingest_edge_lines(spark):
+    # The lines below are made up for the test, with deliberately broken ones.
     header = "YEAR,MONTH,DAY_OF_MONTH,DAY_OF_WEEK,OP_CARRIER,TAIL_NUM,FL,ORIGIN,DEST,a,b,c,d,e,f,g,h,i,j,k,DISTANCE,"
     good = '2018,3,9,5,"C1","N1",10,"A1","A2",4.00,9,"0900","1100",5,,0.00,"",0.00,120,1.00,800.00,'
     quoted_comma = '2018,3,9,5,"C,1","N1",10,"A1","A2",4.00,9,"0900","1100",5,16.00,0.00,"",0.00,120,1.00,800.00,'
@@ -140,6 +142,7 @@ def test_ingest_edge_lines(spark):
 
 
 def test_legacy_status_by_field_count(spark):
+    # A made-up legacy line, varied in its trailing fields.
     base = ["2019", "3", "12", "2", "L6", "4414", "N203N", "ZTC", "BBT", "0845", "0838", "-7", "28", "0906",
             "124", "123", "94", "575", "1040", "6", "1049", "1041", "-8", "0", "0"]
     on_time = ",".join(base) + ",,,,,,"

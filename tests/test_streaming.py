@@ -65,3 +65,30 @@ def test_traffic_stream_counts_late_rows(spark, tiny):
     streamed = sorted(map(tuple, aggregates.daily_traffic_result(spark, out).collect()))
     batch = feature_jobs.daily_origin_traffic(spark, tiny)
     assert streamed == sorted(map(tuple, batch.collect()))
+
+
+def test_batch_store_counts_a_replayed_batch_once(spark):
+    from delaykit.streaming.batches import BatchStore
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = BatchStore(out)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    schema = rows.schema
+    # An attempt that wrote its rows but died before committing is never read.
+    lost = store.new_attempt()
+    store.write(rows, "t", 0, lost)
+    assert store.read(spark, "t", schema).count() == 0
+    # The replay writes under a new attempt and commits it.
+    attempt = store.new_attempt()
+    store.write(rows, "t", 0, attempt)
+    store.commit(spark, 0, attempt)
+    assert store.committed_attempt(spark, 0) == attempt
+    assert sorted(r.k for r in store.read(spark, "t", schema).collect()) == [1, 2]
+
+
+def test_ingest_batch_replay_is_skipped(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    f = "landing/modern/c.csv"
+    batch = spark.createDataFrame([(f, 1, HEADER), (f, 2, _line(5, "C5", "1.00"))], ingest.LINE_SCHEMA)
+    ingest.ingest_batch(batch, 0, out)
+    ingest.ingest_batch(batch, 0, out)
+    assert ingest.ingested_flights(spark, out).count() == 1
