@@ -76,9 +76,11 @@ def csv_compact(spark: SparkSession, data_dir: str, path: str | None = None) ->
 def flight_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed, labelled flights from the modern delivered files; rejects are written beside them."""
     folder = folder or new_folder(spark, "flight_csv_ingest")
-    flights, rejects = fc.parse_modern(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
-    write_parquet(rejects, f"{folder}/rejects")
-    return write_parquet(flights, f"{folder}/flights")
+    judged = fc.judge_modern(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
+    # One pass writes both outcomes: accepted=true holds the flights, accepted=false the rejects.
+    judged.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(folder)
+    flights, _ = fc.split_judged(spark.read.parquet(folder).drop("accepted"))
+    return flights
 
 
 def legacy_flight_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

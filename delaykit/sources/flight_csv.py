@@ -98,14 +98,21 @@ def _num(field: Column, kind: str) -> Column:
     return F.trim(F.translate(field, '"', "")).try_cast(kind)
 
 
-def parse_modern(lines: DataFrame, firsts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(flights, rejects) from modern on-time lines.
+MODERN_FLIGHT_COLUMNS = ["file_name", "line_no", *[n for n, _, _ in MODERN_FIELDS], "label"]
+
+
+def judge_modern(lines: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Every modern data line, typed and labelled, with ``reason`` NULL when accepted.
 
     Fields are read with Spark's CSV parser (double quotes honoured); codes
     are then trimmed and stripped of quotes. A line is rejected when it
     has fewer than 21 fields or a required field is blank or not a number.
     Blank delays become NULL. The label is 1.0 when cancelled or the arrival
     delay is missing or above 15 minutes.
+
+    Write this frame once (for example partitioned by ``accepted``) rather
+    than filtering it twice: a filter on the parsed fields would be pushed
+    below the parse and run the CSV parser once per field it reads.
     """
     width = max(pos for _, pos, _ in MODERN_FIELDS) + 1
     schema = ", ".join(f"f{i} string" for i in range(width))
@@ -125,14 +132,23 @@ def parse_modern(lines: DataFrame, firsts: DataFrame | None = None) -> tuple[Dat
                      F.concat(F.lit("too_few_fields:"), F.col("n_fields").cast("string")))
     for name in MODERN_REQUIRED:
         problem = problem.when(F.col(name).isNull(), F.lit(f"invalid:{name}"))
-    judged = typed.withColumn("reason", problem)
-    flights = (judged.where(F.col("reason").isNull())
-               .select("file_name", "line_no", *[n for n, _, _ in MODERN_FIELDS],
-                       disruption_label("cancelled", "arr_delay_new").alias("label")))
+    return typed.select(*MODERN_FLIGHT_COLUMNS[:-1],
+                        disruption_label("cancelled", "arr_delay_new").alias("label"),
+                        problem.alias("reason"))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(flights, rejects) from judged lines."""
+    flights = judged.where(F.col("reason").isNull()).select(*MODERN_FLIGHT_COLUMNS)
     rejects = judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     return flights, rejects
 
 
+def parse_modern(lines: DataFrame, firsts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(flights, rejects) from modern on-time lines (see :func:`judge_modern`)."""
+    return split_judged(judge_modern(lines, firsts))
+
+
 def parse_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(flights, rejects) from legacy 31-field lines.
 

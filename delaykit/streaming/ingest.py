@@ -6,8 +6,8 @@ other lines of the file. Each micro-batch:
 1. records the first lines it brings (table ``headers``);
 2. takes its lines plus the lines held back by the previous batch, and splits
    them into lines of files whose header is known and lines still waiting;
-3. parses the known ones exactly as the batch ingest does (tables ``flights``
-   and ``rejects``);
+3. parses the known ones exactly as the batch ingest does (table ``judged``,
+   read as flights and rejects);
 4. holds the waiting lines for the next batch (table ``pending``).
 
 Outputs go through a :class:`~delaykit.streaming.batches.BatchStore`, so a
@@ -45,9 +45,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, prefix: str = fc
     known_files = known.select("file_name").distinct()
     ready = candidates.join(known_files, "file_name", "left_semi")
     held = candidates.join(known_files, "file_name", "left_anti")
-    flights, rejects = fc.parse_modern(ready, known)
-    store.write(flights, "flights", batch_id, attempt)
-    store.write(rejects, "rejects", batch_id, attempt)
+    store.write(fc.judge_modern(ready, known), "judged", batch_id, attempt)
     store.write(held, "pending", batch_id, attempt)
     store.commit(spark, batch_id, attempt)
     lines.unpersist()
@@ -68,16 +66,15 @@ def start_flight_ingest(spark: SparkSession, source: str, out_dir: str, checkpoi
     return writer.start()
 
 
-FLIGHTS = ("file_name string, line_no bigint, year int, month int, day_of_month int, day_of_week int, "
-           "op_carrier string, origin string, dest string, dep_delay_new double, arr_delay_new double, "
-           "cancelled double, diverted double, distance double, label double")
-REJECTS = "file_name string, line_no bigint, reason string"
+JUDGED = ("file_name string, line_no bigint, year int, month int, day_of_month int, day_of_week int, "
+          "op_carrier string, origin string, dest string, dep_delay_new double, arr_delay_new double, "
+          "cancelled double, diverted double, distance double, label double, reason string")
 
 
 def ingested_flights(spark: SparkSession, out_dir: str) -> DataFrame:
     """All flights committed so far (each accepted line once)."""
-    return BatchStore(out_dir).read(spark, "flights", FLIGHTS).drop("batch")
+    return fc.split_judged(BatchStore(out_dir).read(spark, "judged", JUDGED).drop("batch"))[0]
 
 
 def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchStore(out_dir).read(spark, "rejects", REJECTS).drop("batch")
+    return fc.split_judged(BatchStore(out_dir).read(spark, "judged", JUDGED).drop("batch"))[1]
