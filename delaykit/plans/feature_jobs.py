@@ -132,7 +132,7 @@ def split_means(long_means: DataFrame) -> tuple[DataFrame, DataFrame]:
 class FeatureTables:
     folder: str
     training: DataFrame
-    scoring: DataFrame
+    scoring: DataFrame | None
     daily_counts: DataFrame
     means: DataFrame
     rejects: DataFrame | None
@@ -141,14 +141,15 @@ class FeatureTables:
 def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None = None,
                          means_path: str | None = None, refresh_means: bool = False,
                          fallback: bool = False, scoring_year: int = SCORING_YEAR,
-                         with_rejects: bool = True) -> FeatureTables:
+                         with_rejects: bool = True, with_scoring: bool = True) -> FeatureTables:
     """Build and store the training and scoring feature tables.
 
     Writes under ``folder``: rejects (records left out, with a reason), daily
     origin traffic, the training means (CSV with a header; reused from
     ``means_path`` when stored there), and both feature tables as Parquet.
     Scoring rows use daily counts of their own period and training means only.
-    Jobs that only need the feature tables can skip the rejects table.
+    Jobs that only need the feature tables can skip the rejects table, and
+    jobs that only train can skip the scoring table.
     """
     folder = folder or new_folder(spark, "features")
     inp = load_inputs(spark, data_dir)
@@ -170,15 +171,23 @@ def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None
     training = write_parquet(
         ft.attach_features(train, counts, carrier_means, origin_means, sizes=sizes),
         f"{folder}/training_features")
-    scoring = write_parquet(
-        ft.attach_features(scoring_rows(prepared, scoring_year), counts, carrier_means, origin_means,
-                           carrier_fb, origin_fb, sizes=sizes),
-        f"{folder}/scoring_features")
+    scoring = None
+    if with_scoring:
+        scoring = write_parquet(
+            ft.attach_features(scoring_rows(prepared, scoring_year), counts, carrier_means, origin_means,
+                               carrier_fb, origin_fb, sizes=sizes),
+            f"{folder}/scoring_features")
     return FeatureTables(folder, training, scoring, counts, means, rejects)
 
 
+def training_tables(spark: SparkSession, data_dir: str) -> FeatureTables:
+    """Feature tables for jobs that only train: no rejects, no scoring table."""
+    return build_feature_tables(spark, data_dir, with_rejects=False, with_scoring=False)
+
+
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-flight training features (years before the scoring year)."""
+    """Per-flight training features (years before the scoring year); writes the
+    scoring table and the rejects alongside, as the feature job does."""
     return build_feature_tables(spark, data_dir).training
 
 
@@ -250,8 +259,10 @@ def register_views(spark: SparkSession, inp: Inputs, tables: FeatureTables | Non
     views = {"flight_legs": inp.flights, "carrier_dim": inp.carriers, "airport_dim": inp.airports,
              "review_dim": inp.reviews}
     if tables is not None:
-        views.update(training_features=tables.training, scoring_features=tables.scoring,
-                     daily_origin_traffic=tables.daily_counts, delay_means=tables.means)
+        views.update(training_features=tables.training, daily_origin_traffic=tables.daily_counts,
+                     delay_means=tables.means)
+        if tables.scoring is not None:
+            views["scoring_features"] = tables.scoring
         if tables.rejects is not None:
             views["flight_rejects"] = tables.rejects
     for name, df in views.items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from delaykit.operators.features import FEATURE_TABLE_COLUMNS
 from delaykit.plans import models as md
-from delaykit.plans.feature_jobs import build_feature_tables
+from delaykit.plans.feature_jobs import training_tables
 from delaykit.session import new_folder
 from delaykit.sources import dimensions as dims
 from delaykit.sources import flight_csv as fc
@@ -79,16 +79,16 @@ def flight_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = N
     judged = fc.judge_modern(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
     # One pass writes both outcomes: accepted=true holds the flights, accepted=false the rejects.
     judged.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(folder)
-    flights, _ = fc.split_judged(spark.read.parquet(folder).drop("accepted"))
-    return flights
+    return spark.read.parquet(folder).where("accepted").select(*fc.MODERN_FLIGHT_COLUMNS)
 
 
 def legacy_flight_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed flights from the legacy 31-field files; rejects (with field counts) written beside them."""
     folder = folder or new_folder(spark, "legacy_flight_ingest")
-    flights, rejects = fc.parse_legacy(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
-    write_parquet(rejects, f"{folder}/rejects")
-    return write_parquet(flights, f"{folder}/flights")
+    judged = fc.judge_legacy(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
+    # One pass writes both outcomes: accepted=true holds the flights, accepted=false the rejects.
+    judged.write.partitionBy("accepted").parquet(folder)
+    return spark.read.parquet(folder).where("accepted").select(*fc.LEGACY_FLIGHT_COLUMNS)
 
 
 # ---------------------------------------------------------------- CSV exports
@@ -101,7 +101,7 @@ def export_feature_table(features: DataFrame, path: str, single_file: bool = Fal
 
 def feature_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training feature table written as CSV and read back unchanged."""
-    tables = build_feature_tables(spark, data_dir, with_rejects=False)
+    tables = training_tables(spark, data_dir)
     return export_feature_table(tables.training, f"{tables.folder}/training_features_csv")
 
 
@@ -127,13 +127,13 @@ def read_reduced_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def pca_reduced_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six principal components per complete training row, exported as headerless CSV."""
-    tables = build_feature_tables(spark, data_dir, with_rejects=False)
+    tables = training_tables(spark, data_dir)
     return write_reduced_dataset(reduced_dataset(tables.training), f"{tables.folder}/reduced_csv")
 
 
 def pca_dataset_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reduced set, then read it back with inferred types and positional names."""
-    tables = build_feature_tables(spark, data_dir, with_rejects=False)
+    tables = training_tables(spark, data_dir)
     path = f"{tables.folder}/reduced_csv"
     write_reduced_dataset(reduced_dataset(tables.training), path)
     return read_reduced_dataset(spark, path)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from delaykit.functions.columns import FEATURE_COLUMNS, features_array, no_null
 from delaykit.operators import metrics as mt
 from delaykit.operators import sampling as sp
-from delaykit.plans.feature_jobs import FeatureTables, build_feature_tables
+from delaykit.plans.feature_jobs import FeatureTables, build_feature_tables, training_tables
 from delaykit.session import new_folder
 from delaykit.sources.tables import bounded_broadcast, spread, write_parquet
 
@@ -383,12 +383,12 @@ def feature_vectors_of(features: DataFrame) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve features per complete training row, packed in slot order."""
-    return feature_vectors_of(_tables(spark, data_dir).training)
+    return feature_vectors_of(training_tables(spark, data_dir).training)
 
 
 def kmeans_flight_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of training feature vectors, each row with its centre."""
-    return kmeans_clusters(spark, feature_vectors_of(_tables(spark, data_dir).training))
+    return kmeans_clusters(spark, feature_vectors_of(training_tables(spark, data_dir).training))
 
 
 def pca_fit(rows: DataFrame, k: int = 6) -> PipelineModel:
@@ -409,7 +409,7 @@ def pca_projection_of(features: DataFrame, k: int = 6) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows projected on the six leading principal axes (uncentred values)."""
-    return pca_projection_of(_tables(spark, data_dir).training)
+    return pca_projection_of(training_tables(spark, data_dir).training)
 
 
 def pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,23 +419,23 @@ def pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids and labels of the undersampled training set."""
-    return balanced_rows(_tables(spark, data_dir).training).select(*IDS, "label")
+    return balanced_rows(training_tables(spark, data_dir).training).select(*IDS, "label")
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per label and the minority label."""
-    return sp.class_counts(_tables(spark, data_dir).training)
+    return sp.class_counts(training_tables(spark, data_dir).training)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 70/30 split of the regression rows."""
-    rows = regression_rows(_tables(spark, data_dir).training)
+    rows = regression_rows(training_tables(spark, data_dir).training)
     return sp.holdout_split(rows, 0.3, 11, IDS).select(*IDS, "split")
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """70/30 split within each class of the balanced set, one seed per class."""
-    tables = _tables(spark, data_dir)
+    tables = training_tables(spark, data_dir)
     folder = new_folder(spark, "stratified")
     balanced = write_parquet(balanced_rows(tables.training), f"{folder}/balanced")
     return sp.stratified_split(balanced).select(*IDS, "label", "split")

@@ -149,13 +149,17 @@ def parse_modern(lines: DataFrame, firsts: DataFrame | None = None) -> tuple[Dat
     return split_judged(judge_modern(lines, firsts))
 
 
-def parse_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(flights, rejects) from legacy 31-field lines.
+LEGACY_FLIGHT_COLUMNS = ["file_name", "line_no", "month", "day", "day_of_week", "airline", "origin_airport",
+                         "destination_airport", "distance", "arrival_delay", "status"]
+
+
+def judge_legacy(lines: DataFrame) -> DataFrame:
+    """Every legacy data line, typed, with its field count and ``accepted``.
 
     Split on commas (no quoting), trailing empty fields dropped. 25 fields: on
     time (delay 0, status 0); 26: cancelled (delay 9999999, status 2); 31:
     delayed (delay = field 22, status 1). Other counts, or a non-integer in a
-    needed field, are rejected with the field count.
+    needed field, are not accepted.
     """
     src = data_lines(lines, LEGACY_PREFIX).select(
         "file_name", "line_no",
@@ -172,11 +176,14 @@ def parse_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = ~F.col("n_fields").isin(*LEGACY_STATUS) | F.col("arrival_delay").isNull()
     for name, _ in LEGACY_INT_FIELDS:
         bad = bad | F.col(name).isNull()
-    judged = typed.withColumn("bad", bad)
-    flights = judged.where(~F.col("bad")).select(
-        "file_name", "line_no", "month", "day", "day_of_week", "airline", "origin_airport",
-        "destination_airport", "distance", "arrival_delay", "status")
-    rejects = judged.where(F.col("bad")).select("file_name", "line_no", "n_fields")
+    return typed.withColumn("accepted", ~bad)
+
+
+def parse_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(flights, rejects with field counts) from legacy 31-field lines (see :func:`judge_legacy`)."""
+    judged = judge_legacy(lines)
+    flights = judged.where("accepted").select(*LEGACY_FLIGHT_COLUMNS)
+    rejects = judged.where(~F.col("accepted")).select("file_name", "line_no", "n_fields")
     return flights, rejects
 
 
