@@ -45,7 +45,7 @@ def make_classifier(name: str, n_features: int = len(FEATURE_COLUMNS), features_
     """A classifier by name, with the application's settings."""
     if name == "random_forest":
         params = dict(numTrees=65, maxDepth=12, subsamplingRate=0.9, minInstancesPerNode=3, seed=seed,
-                      maxMemoryInMB=1024)
+                      maxMemoryInMB=1024, cacheNodeIds=True)
         params.update(overrides)
         return RandomForestClassifier(featuresCol=features_col, labelCol="label", **params)
     if name == "perceptron":
@@ -79,7 +79,7 @@ def make_regressor(name: str, features_col: str = "features", seed: int = SEED,
         return IsotonicRegression(featuresCol=features_col, labelCol="label", **params)
     if name == "random_forest":
         params = dict(numTrees=65, maxDepth=12, subsamplingRate=0.9, minInstancesPerNode=3, seed=seed,
-                      maxMemoryInMB=1024)
+                      maxMemoryInMB=1024, cacheNodeIds=True)
         params.update(overrides)
         return RandomForestRegressor(featuresCol=features_col, labelCol="label", **params)
     raise ValueError(f"unknown regressor {name!r}; choose one of {REGRESSORS}")
