@@ -150,6 +150,41 @@ def daily_origin_counts(prepared: DataFrame) -> DataFrame:
     )
 
 
+GRAIN_KEYS = DAY_KEYS + ["origin_code", "carrier_id"]
+
+
+def grain_totals(prepared: DataFrame) -> DataFrame:
+    """Rows and delay sums per day, origin and carrier: one pass feeds traffic and means.
+
+    The result is bounded by calendar days x airports x carriers, whatever
+    the number of flights, and every later aggregate reads it instead of the
+    flights.
+    """
+    return prepared.groupBy(*GRAIN_KEYS).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("arr_delay").alias("arr_n"), F.sum("arr_delay").alias("arr_sum"),
+        F.count("dep_delay").alias("dep_n"), F.sum("dep_delay").alias("dep_sum"))
+
+
+def counts_from_grain(grain: DataFrame) -> DataFrame:
+    """Daily origin traffic from the grain totals."""
+    counts = grain.groupBy(*DAY_KEYS, "origin_code").agg(F.sum("n_rows").alias("flights_count"))
+    return counts.select(
+        *DAY_KEYS,
+        date_origin_key("day_of_month", "month", "year", "origin_id", "origin_code").alias("date_origin_id"),
+        "flights_count")
+
+
+def means_from_grain(grain: DataFrame, key: str, value: str, scoring_year: int) -> DataFrame:
+    """Per key over training years: rows, non-NULL values, their mean and the log-scaled mean."""
+    sums = (grain.where(F.col("year") < scoring_year).groupBy(key)
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum(f"{value}_n").alias("n_values"),
+                 F.sum(f"{value}_sum").alias("total")))
+    mean = F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values"))
+    return (sums.select(key, "n_rows", "n_values", mean.alias("mean_delay"))
+            .withColumn("scaled", log_scale("mean_delay")))
+
+
 def mean_delays(prepared: DataFrame, key: str, value: str) -> DataFrame:
     """Per key: rows, non-NULL values, their mean (NULL if none) and the log-scaled mean."""
     return (prepared.groupBy(key)
@@ -205,6 +240,49 @@ def attach_features(rows: DataFrame, daily_counts: DataFrame, carrier_means: Dat
     )
 
 
+def attach_features_by_period(rows: DataFrame, daily_counts: DataFrame, carrier_means: DataFrame,
+                              origin_means: DataFrame, scoring_year: int,
+                              carrier_fallback: float | None = None, origin_fallback: float | None = None,
+                              sizes: dict | None = None) -> DataFrame:
+    """Training and scoring features in one pass, with a ``period`` column.
+
+    Rows before ``scoring_year`` are 'training', rows of it 'scoring'; later
+    years are left out. Scoring rows whose carrier or origin has no mean row
+    drop, unless fallbacks are given: then a missing or NULL mean of a scoring
+    row takes the fallback before scaling.
+    """
+    sizes = sizes or {}
+    period = (F.when(F.col("year") < scoring_year, F.lit("training"))
+               .when(F.col("year") == scoring_year, F.lit("scoring")))
+    counts = bounded_broadcast(daily_counts.select(*DAY_KEYS, "date_origin_id", "flights_count"),
+                               known_rows=sizes.get("daily_counts"))
+    cm = carrier_means.select("carrier_id", F.col("mean_delay").alias("carrier_mean"),
+                              F.lit(True).alias("carrier_known"))
+    om = origin_means.select("origin_id", F.col("mean_delay").alias("origin_mean"),
+                             F.lit(True).alias("origin_known"))
+    joined = (rows.withColumn("period", period).where(F.col("period").isNotNull())
+              .join(counts, DAY_KEYS)
+              .join(bounded_broadcast(cm, known_rows=sizes.get("carriers")), "carrier_id", "left")
+              .join(bounded_broadcast(om, known_rows=sizes.get("airports")), "origin_id", "left"))
+    scoring = F.col("period") == "scoring"
+    carrier_mean, origin_mean = F.col("carrier_mean"), F.col("origin_mean")
+    if carrier_fallback is not None:
+        carrier_mean = F.when(scoring, F.coalesce(carrier_mean, F.lit(float(carrier_fallback)))).otherwise(carrier_mean)
+    if origin_fallback is not None:
+        origin_mean = F.when(scoring, F.coalesce(origin_mean, F.lit(float(origin_fallback)))).otherwise(origin_mean)
+    keep = (F.col("period") == "training") | (F.col("carrier_known").isNotNull() & F.col("origin_known").isNotNull())
+    if carrier_fallback is not None or origin_fallback is not None:
+        keep = F.lit(True)
+    return joined.where(keep).select(
+        "record_id", "review_id", "date_origin_id", "month", "day_of_month", "day_of_week",
+        "carrier_id", "origin_id", "dest_id", "label", "distance", "arr_delay", "dep_delay",
+        "airline_rating", "num_of_airline_reviews", "flights_count",
+        log_scale(carrier_mean).alias("airline_mean_delay"),
+        log_scale(origin_mean).alias("origin_avg_dep_delay"),
+        "period",
+    )
+
+
 def code_mapping_audit(flights: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
     """Per role and raw code: its cleaned form, the dimension id it maps to and its row count."""
     raw = flights.select(F.expr(

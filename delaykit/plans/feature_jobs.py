@@ -97,21 +97,34 @@ def read_stored_means(spark: SparkSession, path: str) -> DataFrame | None:
     return stored.where(F.col("version") == newest).select(*MEANS_COLUMNS)
 
 
+def means_long_from_grain(grain: DataFrame, scoring_year: int = SCORING_YEAR) -> DataFrame:
+    """The long means table from grain totals (see :func:`delaykit.operators.features.grain_totals`)."""
+    c = ft.means_from_grain(grain, "carrier_id", "arr", scoring_year).select(
+        F.lit("carrier").alias("entity"), F.col("carrier_id").alias("entity_id"), "mean_delay")
+    o = ft.means_from_grain(grain, "origin_id", "dep", scoring_year).select(
+        F.lit("origin").alias("entity"), F.col("origin_id").alias("entity_id"), "mean_delay")
+    return c.unionByName(o)
+
+
 def materialized_means(spark: SparkSession, inp: Inputs, path: str, refresh: bool = False,
-                       scoring_year: int = SCORING_YEAR) -> DataFrame:
+                       scoring_year: int = SCORING_YEAR, grain: DataFrame | None = None) -> DataFrame:
     """Stored carrier and origin means: reuse them, or compute and store them.
 
     Means are stored as CSV with a header, one folder per version
     (``path/version=<time>-<id>``). When a version is stored and ``refresh`` is
     false the newest one is returned unchanged, even if the flights changed.
-    Otherwise the means are computed from the training rows and stored as a
-    new version; stored versions are never overwritten or removed.
+    Otherwise the means are computed from the training rows (or from
+    ``grain`` totals when given) and stored as a new version; stored versions
+    are never overwritten or removed.
     """
     if not refresh:
         stored = read_stored_means(spark, path)
         if stored is not None:
             return stored
-    means = compute_means_long(training_rows(prepared_rows(inp), scoring_year))
+    if grain is not None:
+        means = means_long_from_grain(grain, scoring_year)
+    else:
+        means = compute_means_long(training_rows(prepared_rows(inp), scoring_year))
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     write_csv(means.coalesce(1), f"{path}/version={version}", header=True)
     return read_stored_means(spark, path)
@@ -158,25 +171,27 @@ def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None
         rejects = write_parquet(ft.flight_rejects(inp.flights, inp.carriers, inp.airports, inp.reviews,
                                                   inp.dimension_sizes()), f"{folder}/rejects")
     prepared = prepared_rows(inp)
-    counts = write_parquet(ft.daily_origin_counts(prepared), f"{folder}/daily_origin_traffic")
+    # One pass over the flights gives the totals behind both the traffic and the means.
+    grain = write_parquet(ft.grain_totals(prepared), f"{folder}/grain_totals")
+    counts = write_parquet(ft.counts_from_grain(grain), f"{folder}/daily_origin_traffic")
     # Means are keyed by carrier and airport ids, so the reference lists bound their size.
     sizes = dict(inp.dimension_sizes(), daily_counts=counts.count())
-    means = materialized_means(spark, inp, means_path or f"{folder}/means", refresh_means, scoring_year)
+    means = materialized_means(spark, inp, means_path or f"{folder}/means", refresh_means, scoring_year, grain)
     carrier_means, origin_means = split_means(means)
-    train = training_rows(prepared, scoring_year)
     carrier_fb = origin_fb = None
     if fallback:
-        row = train.agg(F.avg("arr_delay"), F.avg("dep_delay")).first()
+        row = (grain.where(F.col("year") < scoring_year)
+               .agg(F.sum("arr_sum") / F.sum("arr_n"), F.sum("dep_sum") / F.sum("dep_n")).first())
         carrier_fb, origin_fb = row[0], row[1]
-    training = write_parquet(
-        ft.attach_features(train, counts, carrier_means, origin_means, sizes=sizes),
-        f"{folder}/training_features")
-    scoring = None
-    if with_scoring:
-        scoring = write_parquet(
-            ft.attach_features(scoring_rows(prepared, scoring_year), counts, carrier_means, origin_means,
-                               carrier_fb, origin_fb, sizes=sizes),
-            f"{folder}/scoring_features")
+    rows = prepared if with_scoring else training_rows(prepared, scoring_year)
+    # A second pass writes both feature tables, split by period.
+    path = f"{folder}/features"
+    features = ft.attach_features_by_period(rows, counts, carrier_means, origin_means, scoring_year,
+                                            carrier_fb, origin_fb, sizes)
+    features.write.partitionBy("period").parquet(path)
+    stored = spark.read.schema(features.schema).parquet(path)
+    training = stored.where(F.col("period") == "training").drop("period")
+    scoring = stored.where(F.col("period") == "scoring").drop("period") if with_scoring else None
     return FeatureTables(folder, training, scoring, counts, means, rejects)
 
 
