@@ -202,11 +202,6 @@ def origin_mean_delays(training_rows: DataFrame) -> DataFrame:
     return mean_delays(training_rows, "origin_id", "dep_delay")
 
 
-def overall_mean(training_rows: DataFrame, value: str) -> float | None:
-    """Mean of the non-NULL values over all training rows (one scalar)."""
-    return training_rows.agg(F.avg(value)).first()[0]
-
-
 def attach_features(rows: DataFrame, daily_counts: DataFrame, carrier_means: DataFrame,
                     origin_means: DataFrame, carrier_fallback: float | None = None,
                     origin_fallback: float | None = None, sizes: dict | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from delaykit.plans.feature_jobs import training_tables
 from delaykit.session import new_folder
 from delaykit.sources import dimensions as dims
 from delaykit.sources import flight_csv as fc
-from delaykit.sources.tables import read_table, write_csv, write_parquet
+from delaykit.sources.tables import read_table, write_csv
 
 FEATURE_TABLE_SCHEMA = (
     "record_id bigint, review_id int, date_origin_id string, month int, day_of_month int, "
