@@ -49,7 +49,7 @@ def make_classifier(name: str, n_features: int = len(FEATURE_COLUMNS), features_
         params.update(overrides)
         return RandomForestClassifier(featuresCol=features_col, labelCol="label", **params)
     if name == "perceptron":
-        params = dict(layers=[n_features, 20, 10, 6, 2], maxIter=280, tol=1e-7, seed=seed)
+        params = dict(layers=[n_features, 20, 10, 6, 2], maxIter=280, tol=1e-7, seed=seed, blockSize=1024)
         params.update(overrides)
         return MultilayerPerceptronClassifier(featuresCol=features_col, labelCol="label", **params)
     if name == "naive_bayes":
