@@ -28,6 +28,28 @@ SLICE_BYTES = 6_000_000
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+def letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct lower-case words of letters, then for each word in the texts its number there and its text.
+
+    The empty word may be among them.
+    """
+    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL]+", " ")
+    lists = pc.split_pattern(letters, " ")
+    coded = lists.flatten().dictionary_encode()
+    return (coded.dictionary.to_pylist(), coded.indices.to_numpy(),
+            np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())))
+
+
+def laid_out(values: list[bytes], codes: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The items of ``values[c]`` for each code c in a row, and where those of each code begin (and the last end)."""
+    items = np.frombuffer(b"".join(values), kind)
+    lengths = np.fromiter(map(len, values), np.int64, len(values)) // np.dtype(kind).itemsize
+    each = lengths[codes]
+    ends = np.concatenate([[0], np.cumsum(each)])
+    begins = np.cumsum(lengths) - lengths
+    return items[np.repeat(begins[codes] - ends[:-1], each) + np.arange(ends[-1])], ends
+
+
 def read_vocabulary(spark: SparkSession, path: str | None = None):
     """The tokenizer file as a broadcast string; by default the word vocabulary in TOKENIZER_DIR.
 
@@ -119,16 +141,10 @@ class WordTokenizer:
         for name in sorted(n for n in names if n not in values):
             values[name]
         blobs = list(map(values.__getitem__, names))
-        items = np.frombuffer(b"".join(blobs), kind)
-        lengths = np.fromiter(map(len, blobs), np.int64, len(blobs)) // items.itemsize
-        codes = pieces.indices.to_numpy()
-        each = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        begins = np.cumsum(lengths) - lengths
-        laid_out = items[np.repeat(begins[codes] - ends[:-1], each) + np.arange(ends[-1])]
+        items, ends = laid_out(blobs, pieces.indices.to_numpy(), kind)
         bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
         for i, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            yield whole(odd[i]) if i in odd else laid_out[start:end]
+            yield whole(odd[i]) if i in odd else items[start:end]
 
 
 _TOKENIZERS: dict[tuple, object] = {}
