@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaykit.llm.exact_copies import copy_groups
-from delaykit.llm.rows import keep_rows, store
+from delaykit.llm.rows import keep_rows, rows_of, store
 from delaykit.llm.word_tokens import slices
 from delaykit.sources.tables import read_table
 
@@ -182,8 +182,8 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts have a similarity of at least 0.8."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = store(texts.join(wanted, "doc_id", "left_semi"), "candidate-texts")
+    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    texts = store(rows_of(texts, wanted), "candidate-texts")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(
