@@ -110,7 +110,7 @@ def balance_by_undersampling(df: DataFrame, seed: int = 42, keys: list[str] | No
     """
     keys = keys or ["record_id", "review_id"]
     counts = {r[label]: r["c"] for r in
-              df.groupBy(label).agg(F.count(F.lit(1)).alias("c")).limit(1000).collect()}
+              df.where(F.col(label).isin(positive, negative)).groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()}
     n_pos, n_neg = counts.get(positive, 0), counts.get(negative, 0)
     negatives = flag_lowest(df.where(F.col(label) == negative), min(n_pos, n_neg), seed, keys, "_keep")
     return (df.where(F.col(label) == positive)

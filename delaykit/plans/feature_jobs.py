@@ -154,7 +154,8 @@ class FeatureTables:
 def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None = None,
                          means_path: str | None = None, refresh_means: bool = False,
                          fallback: bool = False, scoring_year: int = SCORING_YEAR,
-                         with_rejects: bool = True, with_scoring: bool = True) -> FeatureTables:
+                         with_rejects: bool = True, with_scoring: bool = True,
+                         with_training: bool = True) -> FeatureTables:
     """Build and store the training and scoring feature tables.
 
     Writes under ``folder``: rejects (records left out, with a reason), daily
@@ -162,7 +163,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None
     ``means_path`` when stored there), and both feature tables as Parquet.
     Scoring rows use daily counts of their own period and training means only.
     Jobs that only need the feature tables can skip the rejects table, and
-    jobs that only train can skip the scoring table.
+    jobs that only train can skip the scoring table, or the other way round.
     """
     folder = folder or new_folder(spark, "features")
     inp = load_inputs(spark, data_dir)
@@ -184,6 +185,8 @@ def build_feature_tables(spark: SparkSession, data_dir: str, folder: str | None
                .agg(F.sum("arr_sum") / F.sum("arr_n"), F.sum("dep_sum") / F.sum("dep_n")).first())
         carrier_fb, origin_fb = row[0], row[1]
     rows = prepared if with_scoring else training_rows(prepared, scoring_year)
+    if not with_training:
+        rows = rows.where(F.col("year") >= scoring_year)
     # A second pass writes both feature tables, split by period.
     path = f"{folder}/features"
     features = ft.attach_features_by_period(rows, counts, carrier_means, origin_means, scoring_year,
@@ -206,14 +209,19 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_tables(spark, data_dir).training
 
 
-def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring-year features with daily counts of that year and training means."""
-    return build_feature_tables(spark, data_dir, with_rejects=False).scoring
+def build_scoring_features(spark: SparkSession, data_dir: str, means_path: str | None = None) -> DataFrame:
+    """Scoring-year features with daily counts of that year and training means.
+
+    Means stored at ``means_path`` are used as they are; where there are none
+    they are computed and stored.
+    """
+    return build_feature_tables(spark, data_dir, means_path=means_path, with_rejects=False, with_training=False).scoring
 
 
-def build_scoring_features_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_scoring_features_with_fallback(spark: SparkSession, data_dir: str, means_path: str | None = None) -> DataFrame:
     """Scoring features where a missing or NULL training mean takes the overall training mean."""
-    return build_feature_tables(spark, data_dir, fallback=True, with_rejects=False).scoring
+    return build_feature_tables(spark, data_dir, means_path=means_path, fallback=True, with_rejects=False,
+                                with_training=False).scoring
 
 
 # ---------------------------------------------------------------- single-table jobs

@@ -78,8 +78,9 @@ def flight_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = N
     folder = folder or new_folder(spark, "flight_csv_ingest")
     judged = fc.judge_modern(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
     # One pass writes both outcomes: accepted=true holds the flights, accepted=false the rejects.
-    judged.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(folder)
-    return spark.read.parquet(folder).where(F.col("accepted").cast("boolean")).select(*fc.MODERN_FLIGHT_COLUMNS)
+    outcomes = judged.withColumn("accepted", F.col("reason").isNull())
+    outcomes.write.partitionBy("accepted").parquet(folder)
+    return spark.read.schema(outcomes.schema).parquet(folder).where("accepted").select(*fc.MODERN_FLIGHT_COLUMNS)
 
 
 def legacy_flight_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -88,7 +89,7 @@ def legacy_flight_ingest(spark: SparkSession, data_dir: str, folder: str | None
     judged = fc.judge_legacy(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
     # One pass writes both outcomes: accepted=true holds the flights, accepted=false the rejects.
     judged.write.partitionBy("accepted").parquet(folder)
-    return spark.read.parquet(folder).where(F.col("accepted").cast("boolean")).select(*fc.LEGACY_FLIGHT_COLUMNS)
+    return spark.read.schema(judged.schema).parquet(folder).where("accepted").select(*fc.LEGACY_FLIGHT_COLUMNS)
 
 
 # ---------------------------------------------------------------- CSV exports

@@ -74,7 +74,7 @@ def make_regressor(name: str, features_col: str = "features", seed: int = SEED,
         params.update(overrides)
         return LinearRegression(featuresCol=features_col, labelCol="label", **params)
     if name == "isotonic":
-        params = dict(isotonic=True, featureIndex=0)
+        params = dict(isotonic=True, featureIndex=0, weightCol="weight")
         params.update(overrides)
         return IsotonicRegression(featuresCol=features_col, labelCol="label", **params)
     if name == "random_forest":
@@ -139,10 +139,23 @@ def for_classifier(name: str, rows: DataFrame) -> DataFrame:
     return non_negative_rows(rows) if name == "naive_bayes" else rows
 
 
+def for_regressor(name: str, rows: DataFrame) -> DataFrame:
+    """The rows a regressor is fitted on.
+
+    Isotonic regression sees month alone, so the mean delay of each month,
+    weighted by its rows, gives the same function from twelve rows.
+    """
+    if name != "isotonic":
+        return rows
+    months = rows.groupBy("month").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    return months.select("*", *(F.lit(0.0).alias(c) for c in FEATURE_COLUMNS if c != "month"))
+
+
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit with the rows spread over the cores and cached for the iterative
-    passes, then release them."""
-    cached = spread(rows).cache()
+    passes, then release them. Only columns that a model can use are cached."""
+    used = [c for c in rows.columns if c in {*FEATURE_COLUMNS, "label", "weight", "features"}]
+    cached = spread(rows.select(*used)).cache()
     try:
         return pipeline.fit(cached)
     finally:
@@ -199,7 +212,7 @@ def train_regressor_job(spark: SparkSession, tables: FeatureTables, name: str =
     folder = folder or new_folder(spark, f"regressor-{name}")
     split = write_parquet(sp.holdout_split(regression_rows(tables.training), 0.3, seed, IDS),
                           f"{folder}/split")
-    model = fit(pipeline, split.where(F.col("split") == "fit"))
+    model = fit(pipeline, for_regressor(name, split.where(F.col("split") == "fit")))
     model.write().save(f"{folder}/model")
     predictions = write_parquet(score(model, split.where(F.col("split") == "holdout")),
                                 f"{folder}/holdout_predictions")
@@ -237,7 +250,7 @@ def fit_and_score_regressor(spark: SparkSession, tables: FeatureTables, name: st
                             folder: str | None = None, **overrides) -> TrainedModel:
     """Fit on all training rows with a target, save, score scoring rows with a target."""
     folder = folder or new_folder(spark, f"model-{name}")
-    model = fit(regressor_pipeline(name, **overrides), regression_rows(tables.training))
+    model = fit(regressor_pipeline(name, **overrides), for_regressor(name, regression_rows(tables.training)))
     model.write().save(f"{folder}/model")
     predictions = write_parquet(score(model, regression_rows(tables.scoring)), f"{folder}/predictions")
     return TrainedModel(name, f"{folder}/model", predictions, mt.regression_report(name, predictions))

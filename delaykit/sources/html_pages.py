@@ -33,6 +33,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
 
+# Open elements that a start tag ends, since their own end tags may be left out,
+# and the elements beyond which it ends none.
+CELLS, ROWS = {"td", "th"}, {"td", "th", "tr"}
+ENDED_BY = {"td": CELLS, "th": CELLS, "tr": ROWS, "tbody": ROWS | {"thead", "tbody"}, "tfoot": ROWS | {"thead", "tbody"},
+            "li": {"li"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+            **{tag: {"p"} for tag in ("p", "div", "table", "ul", "ol", "dl", "h1", "h2", "h3", "h4", "section", "form")}}
+SCOPES = {"table", "ul", "ol", "dl", "select"}
+PARAGRAPH_SCOPES = SCOPES | CELLS | {"li", "div", "body"}
+
 # Base of absolute review-page links.
 SITE_BASE = "https://flight-reviews.example.com"
 
@@ -72,11 +81,13 @@ class Node:
         return None
 
     def _texts(self) -> Iterator[str]:
-        for child in self.children:
+        stack = self.children[::-1]
+        while stack:
+            child = stack.pop()
             if isinstance(child, str):
                 yield child
             else:
-                yield from child._texts()
+                stack.extend(reversed(child.children))
 
     def text(self) -> str:
         return "".join(self._texts()).strip()
@@ -88,7 +99,17 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.current = self.root
 
+    def _end_implied(self, tag):
+        ended = ENDED_BY.get(tag, set())
+        scopes = PARAGRAPH_SCOPES if ended == {"p"} else SCOPES
+        node = self.current if ended else self.root
+        while node is not self.root and node.tag not in scopes:
+            if node.tag in ended:
+                self.current = node.parent
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        self._end_implied(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.current)
         self.current.children.append(node)
         if tag not in VOID_TAGS:

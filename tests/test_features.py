@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import check_against_sql
+from sql_results import check_against_sql
 from delaykit.plans import feature_jobs as fj
 from delaykit.plans import feature_sql as sql
 

@@ -13,7 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import check_against_sql, duck
+from sql_results import check_against_sql, duck
 from delaykit.plans import file_jobs as fjobs
 from delaykit.plans import file_sql
 from delaykit.plans import models as md
@@ -199,3 +199,10 @@ def test_reduced_dataset_round_trip(spark, sf001, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, written.collect()), key=str)
     assert back.where(F.col("arr_delay").isNull()).count() == \
         md.complete_rows(tables.training).where(F.col("arr_delay").isNull()).count()
+
+
+def test_ingest_without_any_acceptable_line_is_empty(spark, tmp_path):
+    spark.createDataFrame([("landing/other/a.csv", 1, "x")], "file_name string, line_no long, line string").write.parquet(
+        str(tmp_path / "flight_csv_lines.parquet"))
+    assert fjobs.flight_csv_ingest(spark, str(tmp_path)).count() == 0
+    assert fjobs.legacy_flight_ingest(spark, str(tmp_path)).count() == 0

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import check_against_sql
+from sql_results import check_against_sql
 from delaykit.functions.columns import FEATURE_COLUMNS
 from delaykit.operators import metrics as mt
 from delaykit.plans import model_sql as msql

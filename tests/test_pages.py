@@ -84,3 +84,12 @@ def test_jobs_on_real_pages(spark, sf001, odd):
         for job in (pj.html_review_cards, pj.html_code_table, pj.html_links, pj.html_review_summary,
                     pj.html_rank_table):
             assert job(spark, data_dir).count() > 0
+
+
+def test_end_tags_may_be_left_out_and_nesting_may_be_deep():
+    table = hp.parse("<table><tr><td>A<td>B<p>one<p>two<tr><td>C</table>")
+    rows = table.find_all(lambda n: n.tag == "tr")
+    assert [[c.text() for c in r.find_all(lambda n: n.tag == "td")] for r in rows] == [["A", "Bonetwo"], ["C"]]
+    inner = hp.parse("<table><tr><td><table><tr><td>x</table>y<td>z</table>").find_all(lambda n: n.tag == "td")
+    assert [c.text() for c in inner] == ["xy", "x", "z"]
+    assert hp.parse("<span>a" * 5000).text() == "a" * 5000

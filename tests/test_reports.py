@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import check_against_sql
+from sql_results import check_against_sql
 from delaykit.plans import report_jobs, report_sql
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import check_against_sql
+from sql_results import check_against_sql
 from delaykit.operators import metrics as mt
 from delaykit.operators import sampling as sp
 from delaykit.plans import evaluation_jobs as ev
@@ -105,3 +105,10 @@ def test_metrics_zero_denominators_and_mllib(spark):
     e = mt.accuracy(mt.confusion_counts(empty)).first()
     assert (e.total, e.correct, e.accuracy) == (0, 0, 0.0)
     assert mt.rmse(empty.select(F.col("label"), F.col("prediction"))).first().rmse is None
+
+
+def test_undersampling_ignores_other_labels_however_many(spark):
+    rows = [(i, 0, float(i)) for i in range(2, 1300)] + [(i, 1, float(i % 3 == 0)) for i in range(30)]
+    df = spark.createDataFrame(rows, "record_id long, review_id int, label double")
+    kept = sp.balance_by_undersampling(df).groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in kept} == {0.0: 10, 1.0: 10}
