@@ -21,9 +21,9 @@ import regex
 from pyspark.sql import SparkSession
 
 #: Distinct words that a worker process remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 #: Bytes of text that are worked on at once.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 3_000_000
 #: White space as Unicode defines it; Python adds four control characters.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
