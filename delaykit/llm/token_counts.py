@@ -31,6 +31,8 @@ from delaykit.sources.tables import read_table
 #: Tokens a document may have before it counts as over the limit.
 TOKEN_LIMIT = 2048
 WORD_END = "</w>"
+#: Pieces whose prefix counts a worker process remembers; they take longer to work out than token ids.
+REMEMBERED_PIECES = 800_000
 #: Whether a token may stand within a word, at its end, or both.
 INNER, FINAL = 1, 2
 
@@ -53,7 +55,7 @@ class PrefixCounter(WordTokenizer):
         self.latest = "", [None], [0], []
         self.inner_apart = self._apart_in(models.BPE(vocab=tokens, merges=[tuple(m) for m in model["merges"]]))
         self.final_apart = self._apart_in(self.model)
-        self.piece_steps = Remembered(self._piece_steps)
+        self.piece_steps = Remembered(self._piece_steps, REMEMBERED_PIECES)
         words = json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", SPACES)
         self.parts_of = regex.compile(f"{words}|[{SPACES}]+").findall
         self.blank = regex.compile(f"[{SPACES}]").match
