@@ -153,9 +153,8 @@ def for_regressor(name: str, rows: DataFrame) -> DataFrame:
 
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit with the rows spread over the cores and cached for the iterative
-    passes, then release them. Only columns that a model can use are cached."""
-    used = [c for c in rows.columns if c in {*FEATURE_COLUMNS, "label", "weight", "features"}]
-    cached = spread(rows.select(*used)).cache()
+    passes, then release them. Row keys are no input of a model and stay out."""
+    cached = spread(rows.drop(*IDS, "date_origin_id")).cache()
     try:
         return pipeline.fit(cached)
     finally:
