@@ -61,16 +61,16 @@ def review_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- delivered CSV lines
 
-def csv_compact(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def csv_compact(spark: SparkSession, data_dir: str, path: str | None = None, single_file: bool = False) -> DataFrame:
     """Merge each folder of delivered files into one CSV with a single header.
 
-    Writes one file per folder under ``path``; returns the merged rows
-    (folder, line, is_header).
+    Writes each under ``path`` in ordered parts, or as one file with
+    ``single_file``; returns the merged rows (folder, line, is_header).
     """
     path = path or new_folder(spark, "compacted")
     compacted = fc.compact_folders(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
-    fc.write_compacted(compacted, path)
-    return compacted
+    fc.write_compacted(compacted, path, single_file)
+    return compacted.select("folder", "line", "is_header")
 
 
 def flight_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

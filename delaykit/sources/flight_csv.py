@@ -188,7 +188,7 @@ def parse_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def compact_folders(lines: DataFrame) -> DataFrame:
-    """Rows of the merged file of each folder: (folder, line, is_header).
+    """Rows of the merged file of each folder: (folder, line, is_header), with the file_name and line_no they had.
 
     The header is line 1 of the alphabetically first file of the folder; then
     every other line longer than 10 characters, except each file's line 1.
@@ -198,22 +198,24 @@ def compact_folders(lines: DataFrame) -> DataFrame:
     first_file = with_folder.groupBy("folder").agg(F.min("file_name").alias("file_name"))
     header = (with_folder.where(F.col("line_no") == 1)
               .join(first_file, ["folder", "file_name"], "left_semi")
-              .select("folder", "line", F.lit(True).alias("is_header")))
+              .select("folder", "line", F.lit(True).alias("is_header"), "file_name", "line_no"))
     body = (with_folder.where((F.col("line_no") != 1) & (F.length("line") > SHORT_LINE))
-            .select("folder", "line", F.lit(False).alias("is_header")))
+            .select("folder", "line", F.lit(False).alias("is_header"), "file_name", "line_no"))
     return header.unionByName(body)
 
 
-def write_compacted(compacted: DataFrame, path: str) -> None:
-    """One CSV file per folder under ``path/folder=<name>/``, header line first.
+def write_compacted(compacted: DataFrame, path: str, single_file: bool = False) -> None:
+    """One CSV per folder under ``path/folder=<name>/``, its lines in order and the header first.
 
     The folder name is escaped in the directory name ('/' becomes '%2F');
     reading ``path`` back with Spark restores it as the ``folder`` column.
 
-    A merged file is one sequential stream, so each folder is written by one
-    task; the folders are written in parallel.
+    A large folder is written by many tasks as parts, which make up its CSV when
+    read in the order of their names; only the first has the header. With
+    ``single_file`` one task writes each folder as one file.
     """
-    (compacted.repartition("folder")
-     .sortWithinPartitions("folder", F.col("is_header").desc())
+    order = [F.col("folder"), F.col("is_header").desc(), F.col("file_name"), F.col("line_no")]
+    dealt = compacted.repartition("folder") if single_file else compacted.repartitionByRange(*order)
+    (dealt.sortWithinPartitions(*order)
      .select("folder", "line")
      .write.mode("errorifexists").partitionBy("folder").text(path))

@@ -12,21 +12,20 @@ is the newest version of every group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delaykit.functions.columns import date_origin_key, log_scale
 from delaykit.operators import features as ft
 from delaykit.plans.feature_jobs import SCORING_YEAR
-from delaykit.streaming.batches import BatchStore
+from delaykit.streaming.batches import BatchStore, newest, stream_of
 
 
 def _write_updates(out_dir: str):
-    store = BatchStore(out_dir)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        store = BatchStore(out_dir, stream_of(batch))
         if store.committed_attempt(spark, batch_id) is not None:
             return
         attempt = store.new_attempt()
@@ -40,10 +39,12 @@ MEAN_UPDATES = "carrier_id int, n_rows bigint, n_values bigint, total double"
 
 
 def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest committed version of every group."""
-    updates = BatchStore(out_dir).read(spark, "updates", schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return updates.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch")
+    """The newest committed version of every group.
+
+    A stream with a new checkpoint counts from the start of its source, so it
+    replaces the groups of the stream before it as it reaches them.
+    """
+    return newest(BatchStore(out_dir).read(spark, "updates", schema), keys)
 
 
 def _start(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:

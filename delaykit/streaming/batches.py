@@ -3,68 +3,100 @@
 A ``foreachBatch`` function can run more than once for the same batch id (a
 restart replays the last batch that was not committed to the checkpoint).
 Each run writes its tables under a fresh attempt folder,
-``<out>/<table>/batch=<id>/attempt=<attempt>``, and records
-``<out>/commits/batch=<id>/attempt=<attempt>`` last. Readers keep only
-committed attempts, and a batch that is already committed is skipped, so each
-batch's rows count once and earlier files are never overwritten.
+``<out>/<table>/stream=<stream>/batch=<id>/attempt=<attempt>``, and records the
+same under ``<out>/commits`` last. Readers keep only committed attempts, and a
+batch that is already committed is skipped, so each batch's rows count once and
+earlier files are never overwritten.
+
+Batch ids start at 0 in every new checkpoint. The stream's id lives in its
+checkpoint and tells its batches from those of other streams with the same
+output folder.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 from pyspark.sql.utils import AnalysisException
 
-KEYS = ["batch", "attempt"]
+KEYS = ["stream", "batch", "attempt"]
+
+
+def stream_of(batch: DataFrame) -> str:
+    """The id of the stream that runs this ``foreachBatch`` call; it survives restarts from the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
 
 class BatchStore:
-    def __init__(self, out_dir: str):
-        self.out_dir = out_dir.rstrip("/")
+    """Tables of micro-batches under ``out_dir``, written by ``stream`` (see :func:`stream_of`)."""
+
+    def __init__(self, out_dir: str, stream: str = "none"):
+        self.out_dir, self.stream = out_dir.rstrip("/"), stream
 
     def _commits(self, spark: SparkSession) -> DataFrame:
-        schema = StructType().add("id", LongType()).add("batch", LongType()).add("attempt", StringType())
+        schema = (StructType().add("id", LongType()).add("stream", StringType()).add("batch", LongType())
+                  .add("attempt", StringType()))
         try:
             return spark.read.schema(schema).parquet(f"{self.out_dir}/commits").select(*KEYS)
         except AnalysisException:
             return spark.createDataFrame([], schema).select(*KEYS)
 
+    def path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.out_dir}/{table}/stream={self.stream}/batch={batch_id}/attempt={attempt}"
+
+    def streams(self, spark: SparkSession) -> int:
+        """How many streams have committed batches here."""
+        return self._commits(spark).select("stream").distinct().count()
+
     def committed_attempt(self, spark: SparkSession, batch_id: int) -> str | None:
-        row = self._commits(spark).where(F.col("batch") == batch_id).select("attempt").first()
+        """The attempt that committed this batch of the own stream, if any."""
+        own = (F.col("stream") == self.stream) & (F.col("batch") == batch_id)
+        row = self._commits(spark).where(own).select("attempt").first()
         return row[0] if row else None
 
     @staticmethod
     def new_attempt() -> str:
-        return "a" + uuid.uuid4().hex[:12]
+        """A new name; names sort by the time they were made."""
+        return f"a{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
     def write(self, df: DataFrame, table: str, batch_id: int, attempt: str,
               partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.out_dir}/{table}/batch={batch_id}/attempt={attempt}")
+        writer.parquet(self.path(table, batch_id, attempt))
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
-        spark.range(1).write.mode("errorifexists").parquet(
-            f"{self.out_dir}/commits/batch={batch_id}/attempt={attempt}")
+        spark.range(1).write.mode("errorifexists").parquet(self.path("commits", batch_id, attempt))
 
     def read(self, spark: SparkSession, table: str, schema: StructType | str,
              batch_id: int | None = None, upto: int | None = None) -> DataFrame:
-        """Committed rows of ``table`` (with a ``batch`` column), optionally of one
-        batch or of batches up to ``upto``. ``schema`` may be a DDL string."""
+        """Committed rows of ``table`` of all streams, with their stream, batch and attempt.
+
+        With ``batch_id`` or ``upto``, only rows of that batch, or of batches up to
+        that one, of the own stream. ``schema`` may be a DDL string.
+        """
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        full = StructType(list(schema.fields)).add("batch", LongType()).add("attempt", StringType())
+        full = (StructType(list(schema.fields)).add("stream", StringType()).add("batch", LongType())
+                .add("attempt", StringType()))
         try:
             rows = spark.read.schema(full).parquet(f"{self.out_dir}/{table}")
         except AnalysisException:
             rows = spark.createDataFrame([], full)
         commits = self._commits(spark)
-        if batch_id is not None:
-            rows, commits = rows.where(F.col("batch") == batch_id), commits.where(F.col("batch") == batch_id)
-        if upto is not None:
-            rows, commits = rows.where(F.col("batch") <= upto), commits.where(F.col("batch") <= upto)
-        return rows.join(commits, KEYS, "left_semi").drop("attempt")
+        if batch_id is not None or upto is not None:
+            wanted = F.col("batch") == batch_id if batch_id is not None else F.col("batch") <= upto
+            wanted = wanted & (F.col("stream") == self.stream)
+            rows, commits = rows.where(wanted), commits.where(wanted)
+        return rows.join(commits, KEYS, "left_semi")
+
+
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the newest attempt for each key, from what :meth:`BatchStore.read` returns."""
+    w = Window.partitionBy(*keys).orderBy(F.col("attempt").desc())
+    return rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", *KEYS)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delaykit.sources import flight_csv as fc
-from delaykit.streaming.batches import BatchStore
+from delaykit.streaming.batches import KEYS, BatchStore, newest, stream_of
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 LINES = LINE_SCHEMA
@@ -32,15 +32,15 @@ HEADERS = "file_name string, line string"
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, prefix: str = fc.MODERN_PREFIX) -> None:
     """Process one micro-batch of delivered lines (see the module notes)."""
     spark = batch.sparkSession
-    store = BatchStore(out_dir)
+    store = BatchStore(out_dir, stream_of(batch))
     if store.committed_attempt(spark, batch_id) is not None:
         return
     attempt = store.new_attempt()
     lines = batch.where(F.col("file_name").startswith(prefix)).select("file_name", "line_no", "line").persist()
     store.write(fc.file_headers(lines), "headers", batch_id, attempt)
-    known = store.read(spark, "headers", HEADERS, upto=batch_id - 1).drop("batch").unionByName(
-        spark.read.parquet(f"{out_dir}/headers/batch={batch_id}/attempt={attempt}"))
-    waiting = store.read(spark, "pending", LINES, batch_id=batch_id - 1).drop("batch")
+    known = store.read(spark, "headers", HEADERS, upto=batch_id - 1).drop(*KEYS).unionByName(
+        spark.read.parquet(store.path("headers", batch_id, attempt)))
+    waiting = store.read(spark, "pending", LINES, batch_id=batch_id - 1).drop(*KEYS)
     candidates = lines.unionByName(waiting)
     known_files = known.select("file_name").distinct()
     ready = candidates.join(known_files, "file_name", "left_semi")
@@ -71,10 +71,18 @@ JUDGED = ("file_name string, line_no bigint, year int, month int, day_of_month i
           "cancelled double, diverted double, distance double, label double, reason string")
 
 
+def _ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each judged line once; only streams with different checkpoints can have read a line twice."""
+    store = BatchStore(out_dir)
+    lines = store.read(spark, "judged", JUDGED)
+    return newest(lines, ["file_name", "line_no"]) if store.streams(spark) > 1 else lines
+
+
 def ingested_flights(spark: SparkSession, out_dir: str) -> DataFrame:
     """All flights committed so far (each accepted line once)."""
-    return fc.split_judged(BatchStore(out_dir).read(spark, "judged", JUDGED).drop("batch"))[0]
+    return fc.split_judged(_ingested_lines(spark, out_dir))[0]
 
 
 def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return fc.split_judged(BatchStore(out_dir).read(spark, "judged", JUDGED).drop("batch"))[1]
+    """All rejected lines committed so far, with the reason."""
+    return fc.split_judged(_ingested_lines(spark, out_dir))[1]

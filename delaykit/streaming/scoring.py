@@ -17,20 +17,20 @@ counts once and nothing is overwritten.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delaykit.operators import features as ft
 from delaykit.plans.feature_jobs import SCORING_YEAR, Inputs, split_means
 from delaykit.plans.models import IDS, complete_rows, score
-from delaykit.streaming.batches import BatchStore
+from delaykit.streaming.batches import BatchStore, newest, stream_of
 
 
 def score_batch(batch: DataFrame, batch_id: int, inputs: Inputs, model: PipelineModel, means: DataFrame,
                 out_dir: str, scoring_year: int = SCORING_YEAR) -> None:
     spark = batch.sparkSession
-    store = BatchStore(out_dir)
+    store = BatchStore(out_dir, stream_of(batch))
     if store.committed_attempt(spark, batch_id) is not None:
         return
     attempt = store.new_attempt()
@@ -40,7 +40,7 @@ def score_batch(batch: DataFrame, batch_id: int, inputs: Inputs, model: Pipeline
     # Stored by day, so recounting the touched days reads only their folders
     # (dynamic partition pruning of the semi-join below).
     store.write(rows, "rows", batch_id, attempt, partition_by=["month", "day_of_month"])
-    fresh = spark.read.schema(rows.schema).parquet(f"{out_dir}/rows/batch={batch_id}/attempt={attempt}")
+    fresh = spark.read.schema(rows.schema).parquet(store.path("rows", batch_id, attempt))
     earlier = store.read(spark, "rows", rows.schema, upto=batch_id - 1).select(*rows.columns)
     touched = fresh.select(*ft.DAY_KEYS).distinct()
     day_rows = earlier.unionByName(fresh).join(touched, ft.DAY_KEYS, "left_semi")
@@ -70,7 +70,4 @@ SCORED = "record_id bigint, review_id int, label double, prediction double"
 
 def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest prediction of every scored row."""
-    scored = BatchStore(out_dir).read(spark, "scored", SCORED)
-    w = Window.partitionBy(*IDS).orderBy(F.col("batch").desc())
-    return (scored.withColumn("_n", F.row_number().over(w)).where("_n = 1")
-            .select(*IDS, "label", "prediction"))
+    return newest(BatchStore(out_dir).read(spark, "scored", SCORED), IDS)

@@ -159,17 +159,18 @@ def test_legacy_status_by_field_count(spark):
     assert [(r.line_no, r.n_fields) for r in rejects.collect()] == [(5, 27)]
 
 
+@pytest.mark.parametrize("single_file", [True, False])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_compaction(spark, request, tmp_path, which):
+def test_compaction(spark, request, tmp_path, which, single_file):
     d = request.getfixturevalue(which)
     out = str(tmp_path / "compacted")
-    rows = fjobs.csv_compact(spark, d, out)
+    rows = fjobs.csv_compact(spark, d, out, single_file)
     check_against_sql(rows, d, file_sql.CSV_COMPACT_SQL)
     expected = {r.folder: r.line for r in rows.where("is_header").collect()}
     for folder, header in expected.items():
         part_dir = os.path.join(out, "folder=" + folder.replace("/", "%2F"))
-        parts = [p for p in os.listdir(part_dir) if p.startswith("part-")]
-        assert len(parts) == 1
+        parts = sorted(p for p in os.listdir(part_dir) if p.startswith("part-"))
+        assert len(parts) == 1 or not single_file
         with open(os.path.join(part_dir, parts[0]), encoding="utf-8") as fh:
             assert fh.readline().rstrip("\n") == header
     back = spark.read.text(out)

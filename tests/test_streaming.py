@@ -92,3 +92,15 @@ def test_ingest_batch_replay_is_skipped(spark):
     ingest.ingest_batch(batch, 0, out)
     ingest.ingest_batch(batch, 0, out)
     assert ingest.ingested_flights(spark, out).count() == 1
+
+
+def test_new_checkpoint_on_used_output_folder_loses_no_row(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    a, b = "landing/modern/a.csv", "landing/modern/b.csv"
+    _land(spark, [(a, 1, HEADER), (a, 2, _line(1, "C1", "1.00"))], f"{base}/first")
+    _land(spark, [(a, 1, HEADER), (a, 2, _line(1, "C1", "1.00")), (b, 1, HEADER), (b, 2, _line(2, "C2", "2.00"))],
+          f"{base}/second")
+    for source in ("first", "second", "second"):  # the last run goes on from its checkpoint and finds nothing new
+        ingest.start_flight_ingest(spark, f"{base}/{source}", f"{base}/out", f"{base}/{source}-checkpoint",
+                                   available_now=True).awaitTermination()
+    assert sorted((r.file_name, r.line_no) for r in ingest.ingested_flights(spark, f"{base}/out").collect()) == [(a, 2), (b, 2)]
