@@ -5,8 +5,6 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,13 +74,6 @@ def log_scale(mean: str | Column, value: float = 15.0) -> Column:
     return F.when((m > 0) & (m != 1.0), F.ln(F.lit(value)) / F.ln(m)).otherwise(F.lit(None).cast("double"))
 
 
-def log_scale_python(mean: float | None, value: float = 15.0) -> float | None:
-    """The same rule as :func:`log_scale` for a single driver-side number."""
-    if mean is None or mean <= 0 or mean == 1.0:
-        return None
-    return math.log(value) / math.log(mean)
-
-
 def rating_from_text(text: str | Column, scale: float = 5.0) -> Column:
     """Leading number of a rating text such as '3.5 of 5 bubbles', divided by the scale."""
     head = F.substring_index(F.trim(col_of(text)), " ", 1)
