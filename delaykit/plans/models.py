@@ -18,13 +18,16 @@ from pyspark.ml.classification import (
     GBTClassifier, LinearSVC, MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, LinearRegression, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaykit.functions.columns import FEATURE_COLUMNS, features_array, no_null
+from delaykit.functions.hashing import seeded_hash
 from delaykit.operators import metrics as mt
 from delaykit.operators import sampling as sp
 from delaykit.plans.feature_jobs import FeatureTables, build_feature_tables, training_tables
@@ -105,8 +108,11 @@ def classifier_pipeline(name: str, pca_k: int | None = None, **overrides) -> Pip
     return model_pipeline(make_classifier(name, n_features=width, **overrides), pca_k)
 
 
-def regressor_pipeline(name: str, **overrides) -> Pipeline:
-    return model_pipeline(make_regressor(name, **overrides))
+def regressor_pipeline(name: str, pca_k: int | None = None, **overrides) -> Pipeline:
+    """Pipeline for a named regressor. Isotonic regression after PCA is refused: it uses month alone."""
+    if pca_k and name == "isotonic":
+        raise ValueError("isotonic regression cannot follow PCA: it uses month alone")
+    return model_pipeline(make_regressor(name, **overrides), pca_k)
 
 
 # ---------------------------------------------------------------- row sets
@@ -205,9 +211,10 @@ def score_classifier_job(spark: SparkSession, tables: FeatureTables, model_path:
 
 
 def train_regressor_job(spark: SparkSession, tables: FeatureTables, name: str = "linear",
-                        folder: str | None = None, seed: int = 11, **overrides) -> TrainedModel:
+                        folder: str | None = None, pca_k: int | None = None, seed: int = 11,
+                        **overrides) -> TrainedModel:
     """Split target rows 70/30, fit, save, and report holdout RMSE."""
-    pipeline = regressor_pipeline(name, **overrides)
+    pipeline = regressor_pipeline(name, pca_k, **overrides)
     folder = folder or new_folder(spark, f"regressor-{name}")
     split = write_parquet(sp.holdout_split(regression_rows(tables.training), 0.3, seed, IDS),
                           f"{folder}/split")
@@ -246,13 +253,41 @@ def fit_and_score_classifier(spark: SparkSession, tables: FeatureTables, name: s
 
 
 def fit_and_score_regressor(spark: SparkSession, tables: FeatureTables, name: str,
-                            folder: str | None = None, **overrides) -> TrainedModel:
-    """Fit on all training rows with a target, save, score scoring rows with a target."""
+                            folder: str | None = None, pca_k: int | None = None, **overrides) -> TrainedModel:
+    """Fit on all training rows with a target, save, score scoring rows with a target, report RMSE."""
     folder = folder or new_folder(spark, f"model-{name}")
-    model = fit(regressor_pipeline(name, **overrides), for_regressor(name, regression_rows(tables.training)))
+    model = fit(regressor_pipeline(name, pca_k, **overrides), for_regressor(name, regression_rows(tables.training)))
     model.write().save(f"{folder}/model")
     predictions = write_parquet(score(model, regression_rows(tables.scoring)), f"{folder}/predictions")
-    return TrainedModel(name, f"{folder}/model", predictions, mt.regression_report(name, predictions))
+    report = write_parquet(mt.regression_report(name, predictions), f"{folder}/metrics")
+    return TrainedModel(name, f"{folder}/model", predictions, report)
+
+
+FOREST_DEPTHS = (5, 8, 12)
+
+
+def tune_forest(spark: SparkSession, rows: DataFrame, depths: tuple[int, ...] = FOREST_DEPTHS, folds: int = 3,
+                seed: int = SEED, folder: str | None = None) -> DataFrame:
+    """Choose the depth of the random forest by cross-validation, then fit and save the best one on all rows.
+
+    One row for each depth: max_depth, n_scored, accuracy (mean over the folds)
+    and chosen. Of equally good depths the smallest is chosen. A row's fold
+    depends on the seed and its ids alone.
+    """
+    folder = folder or new_folder(spark, "forest-tuning")
+    forest = make_classifier("random_forest")
+    search = CrossValidator(
+        estimator=model_pipeline(forest), estimatorParamMaps=ParamGridBuilder().addGrid(forest.maxDepth, sorted(depths)).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), numFolds=folds, foldCol="fold")
+    fold = F.pmod(seeded_hash(seed, *IDS), F.lit(folds)).cast("int")
+    dealt = write_parquet(spread(rows.select("label", *FEATURE_COLUMNS, fold.alias("fold"))), f"{folder}/folds")
+    found = search.fit(dealt)
+    found.bestModel.write().save(f"{folder}/model")
+    best, n_scored = max(found.avgMetrics), dealt.count()
+    chosen = found.avgMetrics.index(best)
+    result = [(d, n_scored, float(a), i == chosen) for i, (d, a) in enumerate(zip(sorted(depths), found.avgMetrics))]
+    return write_parquet(spark.createDataFrame(
+        result, "max_depth int, n_scored bigint, accuracy double, chosen boolean").coalesce(1), f"{folder}/accuracy")
 
 
 # ---------------------------------------------------------------- query functions
@@ -429,6 +464,16 @@ def pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score_classifier(spark, _tables(spark, data_dir), "random_forest", pca_k=6).predictions
 
 
+def pca_regressor(spark: SparkSession, data_dir: str, name: str = "linear", k: int = 6) -> DataFrame:
+    """Arrival delay from k principal components; the projection is saved in the model."""
+    return fit_and_score_regressor(spark, _tables(spark, data_dir), name, pca_k=k).predictions
+
+
+def forest_tuning(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = FOREST_DEPTHS) -> DataFrame:
+    """Accuracy of each forest depth on the balanced training set, and the depth that was chosen."""
+    return tune_forest(spark, balanced_rows(training_tables(spark, data_dir).training), depths)
+
+
 def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids and labels of the undersampled training set."""
     return balanced_rows(training_tables(spark, data_dir).training).select(*IDS, "label")

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaykit.session import new_folder
 from delaykit.sources import html_pages as hp
-from delaykit.sources.tables import read_table
+from delaykit.sources.dimensions import reviews_from_cards
+from delaykit.sources.tables import read_table, write_csv, write_parquet
+
+REVIEW_SCHEMA = "review_id int, iata_code string, carrier_name string, rating double, num_of_reviews int, page_id bigint"
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +39,12 @@ def html_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and airport name of every ranking-table row."""
     return hp.extract_rank_tables(_pages(spark, data_dir))
+
+
+def carrier_review_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The carrier review table rebuilt from the newest crawled cards, written as CSV with a header and read back."""
+    folder = folder or new_folder(spark, "carrier-reviews")
+    pages = _pages(spark, data_dir)
+    cards = write_parquet(hp.extract_review_cards(pages), f"{folder}/cards")
+    write_csv(reviews_from_cards(cards, pages), f"{folder}/reviews", header=True)
+    return spark.read.option("header", "true").schema(REVIEW_SCHEMA).csv(f"{folder}/reviews")

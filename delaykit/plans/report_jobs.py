@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from delaykit.functions.columns import clean_text, disruption_label
 from delaykit.plans.feature_jobs import load_inputs
-from delaykit.sources.tables import bounded_broadcast
+from delaykit.session import new_folder
+from delaykit.sources.flight_csv import DELAY_CAUSES, judge_delay_causes
+from delaykit.sources.tables import bounded_broadcast, read_table
 
 
 def carrier_disruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,19 @@ def origin_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_origin.join(per_day, ["year", "month", "day_of_month"])
             .select("year", "month", "day_of_month", "origin_id", "flights",
                     (F.col("flights") / F.col("day_flights")).alias("share")))
+
+
+def delay_cause_breakdown(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Delay minutes per cause, carrier and month from the legacy files: five rows for each carrier and month.
+
+    Delayed flights without a year or with an unknown cause are left out whole;
+    they are written beside the others, with their file and line number.
+    """
+    folder = folder or new_folder(spark, "delay-causes")
+    judged = judge_delay_causes(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
+    judged.write.partitionBy("accepted").parquet(folder)
+    minutes = [f"{cause}_minutes" for cause, _ in DELAY_CAUSES]
+    sums = (spark.read.schema(judged.schema).parquet(folder).where("accepted").groupBy("year", "month", "airline")
+            .agg(*(F.sum(c).alias(c) for c in minutes)))
+    return (sums.unpivot(["year", "month", "airline"], minutes, "cause", "minutes")
+            .withColumn("cause", F.replace("cause", F.lit("_minutes"), F.lit(""))))

@@ -6,13 +6,17 @@ elsewhere is case-sensitive on these cleaned values. No row is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaykit.functions.columns import clean_text, count_from_text, rating_from_text
 from delaykit.sources.tables import bounded_broadcast
 
 
+#: Hash ranges in which new review rows are numbered.
+NUMBERED_RANGES = 256
+
+
 def carrier_dimension(carriers: DataFrame) -> DataFrame:
     """carrier_id, iata_code, carrier_name: one row per carrier row, cleaned."""
     return carriers.select(
@@ -44,6 +48,31 @@ def reviews_scan(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviews_from_cards(cards: DataFrame, pages: DataFrame) -> DataFrame:
+    """The newest crawled review card of each carrier code and name, as numbered review rows.
+
+    The newest card is that of the page fetched last (ties: the larger page_id,
+    then the larger card_index). Its values are never filled from older cards.
+    Cards without a code or a name are left out; a code that several carriers
+    share keeps them all. ``cards`` has page_id, card_index, iata_code,
+    carrier_name, rating_text and review_count.
+    """
+    key = ["iata_code", "carrier_name"]
+    dated = (cards.join(pages.select("page_id", "fetched_at"), "page_id")
+             .withColumns({c: clean_text(c) for c in key}).where("iata_code != '' and carrier_name != ''"))
+    newest = dated.groupBy(*key).agg(F.max(F.struct(
+        "fetched_at", "page_id", "card_index", "rating_text", "review_count")).alias("card"))
+    # Cards are numbered within hash ranges, each after the rows of those before it, so no task sees them all.
+    ranged = newest.withColumn("range", F.pmod(F.hash(*key), F.lit(NUMBERED_RANGES)))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = ranged.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    number = F.row_number().over(Window.partitionBy("range").orderBy(*key))
+    return ranged.withColumn("number", number).join(F.broadcast(firsts), "range").select(
+        (F.col("first") + F.col("number")).cast("int").alias("review_id"), *key,
+        rating_from_text("card.rating_text").alias("rating"),
+        F.coalesce("card.review_count", F.lit(0)).alias("num_of_reviews"), "card.page_id")
+
+
 def carrier_review_export(carrier_dim: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each flown carrier with each of its review rows (inner join on cleaned code).
 

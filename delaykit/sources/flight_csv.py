@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaykit.functions.columns import clean_text, disruption_label
+from delaykit.functions.columns import clean_text, disruption_label, no_null
 
 # Lines of at most this many characters are junk (empty, ',,,,', 'EOF', control characters).
 SHORT_LINE = 10
@@ -153,19 +153,20 @@ LEGACY_FLIGHT_COLUMNS = ["file_name", "line_no", "month", "day", "day_of_week",
                          "destination_airport", "distance", "arrival_delay", "status"]
 
 
-def judge_legacy(lines: DataFrame) -> DataFrame:
+def judge_legacy(lines: DataFrame, more_ints: list[tuple[str, int]] | None = None) -> DataFrame:
     """Every legacy data line, typed, with its field count and ``accepted``.
 
     Split on commas (no quoting), trailing empty fields dropped. 25 fields: on
     time (delay 0, status 0); 26: cancelled (delay 9999999, status 2); 31:
     delayed (delay = field 22, status 1). Other counts, or a non-integer in a
-    needed field, are not accepted.
+    needed field, are not accepted. ``more_ints`` names further integer fields
+    to return; they may be NULL.
     """
     src = data_lines(lines, LEGACY_PREFIX).select(
         "file_name", "line_no",
         F.split(F.regexp_replace("line", ",+$", ""), ",").alias("f"))
     n = F.size("f")
-    ints = [F.trim(F.get(F.col("f"), pos)).try_cast("int").alias(name) for name, pos in LEGACY_INT_FIELDS]
+    ints = [F.trim(F.get(F.col("f"), pos)).try_cast("int").alias(name) for name, pos in [*LEGACY_INT_FIELDS, *(more_ints or [])]]
     texts = [F.trim(F.get(F.col("f"), pos)).alias(name) for name, pos in LEGACY_TEXT_FIELDS]
     late = F.trim(F.get(F.col("f"), LEGACY_ARRIVAL_DELAY)).try_cast("int")
     typed = src.select(
@@ -187,6 +188,22 @@ def parse_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flights, rejects
 
 
+# Delay minutes by cause in a legacy line, and their field positions.
+DELAY_CAUSES = [("air_system", 26), ("security", 27), ("airline", 28), ("late_aircraft", 29), ("weather", 30)]
+
+
+def judge_delay_causes(lines: DataFrame) -> DataFrame:
+    """Delayed legacy flights with their minutes per cause: year, month, airline and a <cause>_minutes column each.
+
+    ``accepted`` is false where the year or any cause is blank or not an integer.
+    """
+    minutes = [(f"{cause}_minutes", pos) for cause, pos in DELAY_CAUSES]
+    delayed = judge_legacy(lines, [("year", 0), *minutes]).where("accepted and status = 1")
+    known = no_null(["year", *(name for name, _ in minutes)])
+    return delayed.select("file_name", "line_no", "year", "month", "airline", *(name for name, _ in minutes),
+                          known.alias("accepted"))
+
+
 def compact_folders(lines: DataFrame) -> DataFrame:
     """Rows of the merged file of each folder: (folder, line, is_header), with the file_name and line_no they had.
 

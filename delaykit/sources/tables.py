@@ -49,6 +49,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
         .option("header", str(header).lower())
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 

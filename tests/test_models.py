@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sql_results import check_against_sql
@@ -39,6 +40,29 @@ def test_linear_regression_matches_least_squares(spark, tables):
     np.testing.assert_allclose(scored["prediction"].to_numpy(), xs @ coef, rtol=1e-6, atol=1e-6)
 
 
+def test_regression_on_components(spark, tables):
+    m = md.fit_and_score_regressor(spark, tables, "linear", pca_k=6)
+    fit_rows = md.regression_rows(tables.training).select(*FEATURE_COLUMNS, "label").toPandas()
+    x = fit_rows[FEATURE_COLUMNS].to_numpy(dtype=float)
+    axes = np.linalg.eigh(np.cov(x.T))[1][:, ::-1][:, :6]
+    coef, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x @ axes]), fit_rows["label"].to_numpy(dtype=float), rcond=None)
+    rows = md.regression_rows(tables.scoring)
+    scored = rows.select("record_id", "review_id", *FEATURE_COLUMNS).join(m.predictions, ["record_id", "review_id"]).toPandas()
+    expected = np.column_stack([np.ones(len(scored)), scored[FEATURE_COLUMNS].to_numpy(dtype=float) @ axes]) @ coef
+    np.testing.assert_allclose(scored["prediction"].to_numpy(), expected, rtol=1e-5, atol=1e-5)
+    loaded = md.score(PipelineModel.load(m.path), rows)
+    assert loaded.exceptAll(m.predictions).count() == 0
+
+
+def test_forest_depth_is_chosen_and_saved(spark, tables, tmp_path):
+    rows = md.balanced_rows(tables.training)
+    found = md.tune_forest(spark, rows, depths=(3, 1), folds=2, folder=f"{tmp_path}/tuned").orderBy("max_depth").collect()
+    assert [(r.max_depth, r.n_scored) for r in found] == [(1, rows.count()), (3, rows.count())]
+    best = [r for r in found if r.chosen]
+    assert len(best) == 1 and best[0].accuracy == max(r.accuracy for r in found)
+    assert PipelineModel.load(f"{tmp_path}/tuned/model").stages[-1].getMaxDepth() == best[0].max_depth
+
+
 def test_random_forest_classifier_quality_and_shape(spark, tables):
     m = md.fit_and_score_classifier(spark, tables, "random_forest")
     scored = md.complete_rows(tables.scoring).count()

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from delaykit.plans import page_jobs as pj
 from delaykit.sources import html_pages as hp
+from delaykit.sources.dimensions import reviews_from_cards
 
 BASE = "https://flight-reviews.example.com"
 
@@ -93,3 +94,16 @@ def test_end_tags_may_be_left_out_and_nesting_may_be_deep():
     inner = hp.parse("<table><tr><td><table><tr><td>x</table>y<td>z</table>").find_all(lambda n: n.tag == "td")
     assert [c.text() for c in inner] == ["xy", "x", "z"]
     assert hp.parse("<span>a" * 5000).text() == "a" * 5000
+
+
+def test_newest_card_wins(spark):
+    """Made-up cards: a shared code, a newer card without values, and one without a name."""
+    cards = spark.createDataFrame(
+        [(1, 1, " 'C1'", "One", "4 of 5 bubbles", 10), (2, 1, "C1", "One", None, None), (2, 2, "C1", "Two", "-1 of 5 bubbles", 3),
+         (3, 1, "C2", "Old", "1 of 5 bubbles", 1), (3, 2, "C2", "Old", "2 of 5 bubbles", 2), (3, 3, "C3", "''", None, 5)],
+        "page_id bigint, card_index int, iata_code string, carrier_name string, rating_text string, review_count int")
+    pages = spark.createDataFrame([(1, 5), (2, 6), (3, 1)], "page_id bigint, fetched_at int")
+    rows = reviews_from_cards(cards, pages).collect()
+    assert {(r.iata_code, r.carrier_name): (r.rating, r.num_of_reviews, r.page_id) for r in rows} == {
+        ("C1", "One"): (None, 0, 2), ("C1", "Two"): (-0.2, 3, 2), ("C2", "Old"): (0.4, 2, 3)}
+    assert sorted(r.review_id for r in rows) == [1, 2, 3]

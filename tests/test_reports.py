@@ -13,3 +13,4 @@ def test_reports(spark, request, which):
     d = request.getfixturevalue(which)
     check_against_sql(report_jobs.carrier_disruption_rates(spark, d), d, report_sql.CARRIER_DISRUPTION_RATES_SQL)
     check_against_sql(report_jobs.origin_hub_load(spark, d), d, report_sql.ORIGIN_HUB_LOAD_SQL)
+    check_against_sql(report_jobs.delay_cause_breakdown(spark, d), d, report_sql.DELAY_CAUSE_BREAKDOWN_SQL)
