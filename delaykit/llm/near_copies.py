@@ -9,7 +9,9 @@ probability Jaccard similarity of their weighted shingles.
 
 Documents that agree in all registers of a band meet in a bucket. A bucket is
 read in order of doc_id, and each document is compared with the first one and
-with the one before it, never with all. Pairs are verified on the full texts.
+with the one before it, which settles a bucket of near copies. Where documents
+of a bucket are still in different classes after that, they are compared with
+each other too. Pairs are verified on the full texts.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SIMILARITY = 0.8
 #: 24 bands of 5 registers find a pair of similarity 0.8 with probability 0.9999.
 BANDS, BAND_REGISTERS = 24, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Documents in a part of a crowded bucket (about), and shingles that are counted at once when two parts meet.
+PART_DOCUMENTS, PART_SHINGLES = 256, 4096
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -190,6 +194,78 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         _verified, "a long, b long")
 
 
+def _links_within(rows: pa.Table) -> pa.Table:
+    """Links a, b that join documents of different classes, from all pairs of the given documents.
+
+    The shingles that texts share are counted for all pairs together. No
+    probability Jaccard exceeds the weight that either text has in common with
+    the other, so few pairs need it worked out. Pairs that earlier links have
+    joined are left out.
+    """
+    n, ids, roots = len(rows), rows["doc_id"].to_pylist(), rows["root"].to_numpy()
+    text, shingle, weight = weighted_shingles(pa.concat_arrays(rows["text"].chunks))
+    bounds = np.searchsorted(text, np.arange(n + 1))
+    size = np.diff(bounds)
+    share = weight / np.bincount(text, weight, n)[text]
+    uneven = np.array([len(set(weight[i:j].tolist())) > 1 for i, j in zip(bounds, bounds[1:])])
+    _, column, found = np.unique(shingle, return_inverse=True, return_counts=True)
+    order = np.flatnonzero(found[column] > 1)
+    order = order[np.argsort(column[order], kind="stable")]
+    column = np.unique(column[order], return_inverse=True)[1]
+    common, weight_in = np.zeros((n, n)), np.zeros((n, n))
+    for low in range(0, int(column.max(initial=-1)) + 1, PART_SHINGLES):
+        here = slice(*np.searchsorted(column, [low, low + PART_SHINGLES]))
+        at = text[order[here]], column[here] - low
+        has, shares = np.zeros((2, n, PART_SHINGLES), np.float32)
+        has[at], shares[at] = 1, share[order[here]]
+        common += has @ has.T
+        if uneven.any():
+            weight_in += shares @ has.T
+    plain = common / np.maximum(1, size[:, None] + size - common) >= SIMILARITY
+    weighted = (uneven[:, None] | uneven) & (np.minimum(weight_in, weight_in.T) >= SIMILARITY - 0.001)  # rounding
+    apart = np.triu(roots[:, None] != roots, 1)
+    class_of = {r: r for r in roots.tolist()}
+
+    def top(root: int) -> int:
+        while class_of[root] != root:
+            class_of[root] = root = class_of[class_of[root]]
+        return root
+
+    links = []
+    for pairs, sure in ((plain & apart, True), (weighted & ~plain & apart, False)):
+        for i, j in np.argwhere(pairs).tolist():
+            a, b = top(int(roots[i])), top(int(roots[j]))
+            if a != b and (sure or similarity(*((shingle[bounds[k]:bounds[k + 1]], weight[bounds[k]:bounds[k + 1]])
+                                                for k in (i, j))) >= SIMILARITY):
+                class_of[a] = b
+                links.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def remaining_links(texts: DataFrame, buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between documents that share a bucket but no class so far.
+
+    ``roots`` has the class of each linked document. Every pair of such a bucket
+    is looked at. A large bucket is dealt out in parts, and any two parts meet
+    in a group of their own.
+    """
+    crowded = buckets.groupBy("bucket").count().where("count > 2")
+    placed = store(buckets.join(crowded, "bucket").join(roots, F.col("doc_id") == F.col("id"), "left")
+                   .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")), "crowded-buckets")
+    unsettled = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+                 .where("low < high").select("bucket", F.ceil(F.col("n") / PART_DOCUMENTS).alias("parts")))
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    groups = store(placed.join(unsettled, "bucket")
+                   .select("bucket", "doc_id", "root", "parts", part.alias("part"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+                   .where("part != other or parts = 1")
+                   .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                           "doc_id", "root"), "unsettled-buckets")
+    texts = rows_of(texts, store(groups.select("doc_id").distinct(), "unsettled-ids"))
+    return (groups.join(texts, "doc_id").groupBy("bucket", "low", "high")
+            .applyInArrow(_links_within, "a long, b long").distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: columns id and root.
 
@@ -230,7 +306,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     buckets = store(texts.mapInArrow(_buckets, "bucket long, doc_id long").join(distinct, "doc_id", "left_semi"), "buckets")
     pairs = store(candidate_pairs(buckets), "candidate-pairs")
-    roots = components(similar_pairs(texts, pairs))
+    links = store(similar_pairs(texts, pairs), "similar-pairs")
+    roots = components(links)
+    more = store(remaining_links(texts, buckets, roots), "remaining-links")
+    if not more.isEmpty():
+        roots = components(links.unionByName(more))
     return (copies.join(roots, F.col("keep_id") == F.col("id"), "left")
             .select("doc_id", F.coalesce("root", "keep_id").alias("class_id"), "kept")
             .withColumn("kept", F.col("kept") & F.col("doc_id").eqNullSafe(F.col("class_id"))))

@@ -90,6 +90,20 @@ def test_near_copy_classes_equal_brute_force(spark, odd_texts):
     assert {(i, j) for i in classes for j in classes if j < i and classes[i] == classes[j]} == together
 
 
+def class_members(spark, texts):
+    classes = {}
+    for row in near_copies.near_copy_classes(documents(spark, texts)).collect():
+        classes.setdefault(row["class_id"], set()).add(row["doc_id"])
+    return sorted(map(sorted, classes.values()))
+
+
+def test_near_copies_are_found_among_documents_of_one_template(spark):
+    template = made_up_texts(1, words=174)[0]
+    pairs, own = made_up_texts(400, words=8, seed=6), made_up_texts(800, words=22, seed=7)
+    texts = [f"{template} {pairs[i % 400]} {own[i]}" for i in range(800)]  # similarity 0.80 in a pair, 0.74 otherwise
+    assert class_members(spark, texts) == [[i, i + 400] for i in range(400)]
+
+
 def test_probability_jaccard_is_estimated_without_bias():
     rnd = np.random.default_rng(2)
     names = rnd.integers(1, 2**63, 300).astype(np.uint64)
