@@ -95,16 +95,35 @@ def prob_minhash(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_te
     return winner.reshape(n_texts, registers)
 
 
+def _band_keys(signatures: np.ndarray) -> np.ndarray:
+    """The hash of each text's registers in each band."""
+    bands = signatures.reshape(len(signatures), BANDS, BAND_REGISTERS)
+    key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
+    for k in range(BAND_REGISTERS):
+        key = _mixed(key * np.uint64(31) + bands[:, :, k])
+    return key
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document and band: the hash of the band's registers."""
+    """One row for each document and band: the hash of the band's registers.
+
+    Texts that repeat some shingles more than others have a second signature,
+    with equal weights, so that texts whose plain sets are similar meet as well.
+    For all other texts the two signatures are the same.
+    """
     for batch in slices(batches, "text"):
-        signatures = prob_minhash(*weighted_shingles(batch.column("text")), len(batch))
-        bands = signatures.reshape(len(batch), BANDS, BAND_REGISTERS)
-        key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
-        for k in range(BAND_REGISTERS):
-            key = _mixed(key * np.uint64(31) + bands[:, :, k])
-        ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(batch)), BANDS)))
-        yield pa.RecordBatch.from_arrays([pa.array(key.reshape(-1).view(np.int64)), ids], ["bucket", "doc_id"])
+        text, shingle, weight = weighted_shingles(batch.column("text"))
+        keys = _band_keys(prob_minhash(text, shingle, weight, len(batch)))
+        least, most = np.full(len(batch), np.iinfo(np.int64).max), np.zeros(len(batch), np.int64)
+        np.minimum.at(least, text, weight)
+        np.maximum.at(most, text, weight)
+        uneven = np.flatnonzero(least < most)
+        used = np.isin(text, uneven)
+        plain = _band_keys(prob_minhash(np.searchsorted(uneven, text[used]), shingle[used], np.ones(used.sum()), len(uneven)))
+        new = plain != keys[uneven]
+        rows = np.concatenate([np.repeat(np.arange(len(batch)), BANDS), np.repeat(uneven, BANDS)[new.reshape(-1)]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys.reshape(-1), plain[new]]).view(np.int64)),
+                                          batch.column("doc_id").take(pa.array(rows))], ["bucket", "doc_id"])
 
 
 def _pairs_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,6 +104,12 @@ def test_near_copies_are_found_among_documents_of_one_template(spark):
     assert class_members(spark, texts) == [[i, i + 400] for i in range(400)]
 
 
+def test_repeated_passages_do_not_hide_near_copies(spark):
+    texts = made_up_texts(20, words=104)
+    texts += [" ".join([t] + t.split()[-34:] * 19) for t in texts]  # plain similarity 0.96, weighted about 0.4
+    assert class_members(spark, texts) == [[i, i + 20] for i in range(20)]
+
+
 def test_probability_jaccard_is_estimated_without_bias():
     rnd = np.random.default_rng(2)
     names = rnd.integers(1, 2**63, 300).astype(np.uint64)
