@@ -36,8 +36,9 @@ NAME_REACH = 320
 #: Words on either side of an entity that are weighed, and letters a word needs.
 CONTEXT_WORDS, WORD_LETTERS = 8, 3
 WORD = re.compile(r"[^\W\d_]{%d,}" % WORD_LETTERS)
-#: Different contexts in which a word must stand with an entity before it counts as evidence.
-LEAST_CONTEXTS = 3
+#: Taken off the documents that a word and an entity share, and given back at the entity's base rate. One meeting
+#: is thus weak evidence in a small corpus, and strong evidence where the word is rare among very many documents.
+DISCOUNT = 0.85
 #: Shares of an entity's information from which a word is generalised, and removed.
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.85
 #: Bits of the filter that tells which words are near any entity; its size is fixed.
@@ -99,7 +100,7 @@ def _slot(word: str) -> int:
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("word", pa.string()),
+    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("word", pa.string()),
                                     ("slot", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in slices(batches, "text"):
         known, near = [], []
@@ -108,9 +109,8 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = []
             for span in spans:
                 own = _context(text, span, spans)
-                entity, context = (xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (
-                    text[span[1]:span[2]], " ".join(w for w, _, _ in own)))
-                words += [{"entity": entity, "context": context, "word": w, "slot": _slot(w), "start": s, "end": e} for w, s, e in own]
+                entity = xxhash.xxh3_64_intdigest(text[span[1]:span[2]]) - (1 << 63)
+                words += [{"entity": entity, "word": w, "slot": _slot(w), "start": s, "end": e} for w, s, e in own]
             known.append(spans)
             near.append(words)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), span_array(known), pa.array(near, near_type)],
@@ -145,18 +145,20 @@ def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
 def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Pairs of entity and word whose word gives the entity away, with what to do about the word.
 
-    ``near`` has the words close to entities. Equal surroundings count once, so
-    copies of a text are no evidence.
+    ``near`` has the words close to entities, with the row of their document.
+    A word's chance to stand with an entity is estimated from the documents
+    that have both and from all that have the word, so rare words count too.
     """
-    contexts = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
-    pairs = store(near.select("entity", "word", "slot", "context").distinct().groupBy("entity", "word", "slot")
-                  .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS), "word-pairs")
+    entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
+    pairs = store(near.select("entity", "word", "slot", "row").distinct().groupBy("entity", "word", "slot")
+                  .agg(F.count("*").alias("together")), "word-pairs")
     documents = docs.count()
     spread = _documents_with(docs, pairs.select("slot").distinct())
     of_word = F.greatest("documents", "together")
     of_entity = F.col("of_entity") / documents
-    share = F.log(F.col("together") / of_word / of_entity) / -F.log(of_entity)
-    return (pairs.join(spread, "word").join(contexts, "entity").where(F.col("of_entity") < documents)
+    chance = (F.col("together") - DISCOUNT + DISCOUNT * of_entity) / of_word
+    share = F.log(chance / of_entity) / -F.log(of_entity)
+    return (pairs.join(spread, "word").join(entities, "entity").where(F.col("of_entity") < documents)
             .select("entity", "word", F.when(share >= REMOVE_FROM, "remove").when(share >= GENERALISE_FROM, "generalise")
                     .alias("kind")).where("kind is not null"))
 
@@ -171,7 +173,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     one by one. An empty table gives an empty result. Other columns are not read.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    word = "struct<entity:long,context:long,word:string,slot:int,start:int,end:int>"
+    word = "struct<entity:long,word:string,slot:int,start:int,end:int>"
     found = store(docs.select("doc_id", "text").mapInArrow(_found, f"doc_id {id_type}, known {SPANS_SQL}, near array<{word}>")
                   .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     near = found.where("size(near) > 0").select("row", F.explode("near").alias("near")).select("row", "near.*")

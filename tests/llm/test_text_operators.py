@@ -187,6 +187,17 @@ def test_personal_data_and_what_reveals_it(spark):
     assert clean[66] == "a [EMAIL] call [PHONE] or pay [CARD]" and "10.0.0.7" not in clean[0] and "Zebulon" not in clean[0]
 
 
+def marked_words(spark, texts, i):
+    rows = personal_data.find_personal_data(documents(spark, texts)).where(f"doc_id = {i}").collect()
+    return [texts[i][s:e] for k, s, e in rows[0]["personal"] if k in ("generalise", "remove")]
+
+
+def test_a_rare_name_beside_a_rare_address_counts(spark):
+    texts = [f"{t} message" for t in made_up_texts(400, words=20)]
+    texts.append("message Zebulon zeb@mail.example.org message")  # name and address are made up for the test
+    assert marked_words(spark, texts, 400) == ["Zebulon"]
+
+
 def test_toxicity_on_held_out_rows(spark):
     texts = made_up_texts(600, words=30)
     texts = [f"{t} grobnak vilexor" if i % 5 == 0 else t for i, t in enumerate(texts)]  # invented insults
