@@ -1,7 +1,8 @@
 """Removing personal data together with the words that would give it away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. A word
-near one of them can identify the same person all the same. How much it tells
+near one of them can identify the same person all the same, wherever else it
+stands in a text with that entity. How much it tells
 is measured over the whole corpus: the pointwise mutual information of word
 and entity, as a share of the information that the entity itself carries. A
 word that reveals nearly all of it is removed, one that reveals much is
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,14 +86,14 @@ def personal_spans(text: str) -> list[Span]:
     return found
 
 
-def _context(text: str, span: Span, spans: list[Span]) -> list[tuple[str, int, int]]:
-    """Words close to a span that no span covers, in lower case, with their place."""
+def _context(text: str, span: Span, spans: list[Span]) -> list[str]:
+    """Words close to a span that no span covers, in lower case."""
     _, start, end = span
     reach = CONTEXT_WORDS * 16
     low = max(0, start - reach)
     before = [m for m in WORD.finditer(text, low, start)][-CONTEXT_WORDS:]
     after = [m for m in WORD.finditer(text, end, end + reach)][:CONTEXT_WORDS]
-    return [(m[0].lower(), *m.span()) for m in before + after if not overlaps(*m.span(), spans)]
+    return [m[0].lower() for m in before + after if not overlaps(*m.span(), spans)]
 
 
 def _slot(word: str) -> int:
@@ -100,21 +102,57 @@ def _slot(word: str) -> int:
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("word", pa.string()),
-                                    ("slot", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
+    """Spans of each text, the entities in them, the words near those, and the text itself if it has any."""
+    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("word", pa.string()), ("slot", pa.int32())]))
     for batch in slices(batches, "text"):
-        known, near = [], []
+        known, entities, near, texts = [], [], [], []
         for text in batch.column("text").to_pylist():
             spans = personal_spans(text or "")
-            words = []
-            for span in spans:
-                own = _context(text, span, spans)
-                entity = xxhash.xxh3_64_intdigest(text[span[1]:span[2]]) - (1 << 63)
-                words += [{"entity": entity, "word": w, "slot": _slot(w), "start": s, "end": e} for w, s, e in own]
+            own = [xxhash.xxh3_64_intdigest(text[start:end]) - (1 << 63) for _, start, end in spans]
+            words = {(entity, w) for entity, span in zip(own, spans) for w in _context(text, span, spans)}
             known.append(spans)
-            near.append(words)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), span_array(known), pa.array(near, near_type)],
-                                         ["doc_id", "known", "near"])
+            entities.append(sorted(set(own)))
+            near.append([{"entity": entity, "word": w, "slot": _slot(w)} for entity, w in sorted(words)])
+            texts.append(text if spans else None)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), span_array(known), pa.array(entities, pa.list_(pa.int64())), pa.array(near, near_type),
+             pa.array(texts, pa.string())], ["doc_id", "known", "entities", "near", "text"])
+
+
+def _word_filter(words: DataFrame) -> Broadcast:
+    """A filter of fixed size that tells which slots the given words have."""
+    bits = (words.groupBy(F.shiftright("slot", 6).alias("block"))
+            .agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits")).toPandas())  # FILTER_BITS / 64 rows at most
+    filled = np.zeros(FILTER_BITS // 64, np.int64)
+    filled[bits["block"].to_numpy(int)] = bits["bits"].to_numpy(np.int64)
+    return words.sparkSession.sparkContext.broadcast(filled)
+
+
+def _places_of(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Where the given words stand in the whole texts of ``found``: row, word, start and end.
+
+    Other words of the same slot are returned as well and fall away in a later join.
+    """
+    wanted = _word_filter(words)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            places = []
+            for row, text, known in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "known"))):
+                covered = bytearray(len(text))
+                for span in known:
+                    covered[span["start"]:span["end"]] = b"\1" * (span["end"] - span["start"])
+                for m in WORD.finditer(text):
+                    slot = _slot(m[0].lower())
+                    if int(wanted.value[slot >> 6]) >> (slot & 63) & 1 and not any(covered[m.start():m.end()]):
+                        places.append((row, m[0].lower(), *m.span()))
+            columns = zip(*places) if places else [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.string(), pa.int32(), pa.int32()))],
+                ["row", "word", "start", "end"])
+
+    return found.where("text is not null").select("row", "text", "known").mapInArrow(
+        search, "row long, word string, start int, end int")
 
 
 def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
@@ -123,11 +161,7 @@ def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
     The words are known to the tasks as a filter of fixed size, so other words
     of the same slot are counted as well and fall away in a later join.
     """
-    bits = (words.groupBy(F.shiftright("slot", 6).alias("block"))
-            .agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits")).toPandas())  # FILTER_BITS / 64 rows at most
-    filled = np.zeros(FILTER_BITS // 64, np.int64)
-    filled[bits["block"].to_numpy(int)] = bits["bits"].to_numpy(np.int64)
-    wanted = docs.sparkSession.sparkContext.broadcast(filled)
+    wanted = _word_filter(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -159,7 +193,7 @@ def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     chance = (F.col("together") - DISCOUNT + DISCOUNT * of_entity) / of_word
     share = F.log(chance / of_entity) / -F.log(of_entity)
     return (pairs.join(spread, "word").join(entities, "entity").where(F.col("of_entity") < documents)
-            .select("entity", "word", F.when(share >= REMOVE_FROM, "remove").when(share >= GENERALISE_FROM, "generalise")
+            .select("entity", "word", "slot", F.when(share >= REMOVE_FROM, "remove").when(share >= GENERALISE_FROM, "generalise")
                     .alias("kind")).where("kind is not null"))
 
 
@@ -167,19 +201,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in each text: doc_id and personal (kind, start, end).
 
     Kinds are email, ip, card and phone, in this order, then generalise and
-    remove for words that reveal one of them.
+    remove for words that reveal one of them, wherever they stand in a text with it.
 
     A null or empty text has no spans. Rows that repeat a doc_id are searched
     one by one. An empty table gives an empty result. Other columns are not read.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    word = "struct<entity:long,word:string,slot:int,start:int,end:int>"
-    found = store(docs.select("doc_id", "text").mapInArrow(_found, f"doc_id {id_type}, known {SPANS_SQL}, near array<{word}>")
+    found = store(docs.select("doc_id", "text").mapInArrow(
+        _found, f"doc_id {id_type}, known {SPANS_SQL}, entities array<long>, "
+                "near array<struct<entity:long,word:string,slot:int>>, text string")
                   .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     near = found.where("size(near) > 0").select("row", F.explode("near").alias("near")).select("row", "near.*")
     revealing = store(revealing_words(docs, near), "revealing-words")
-    more = (near.join(revealing, ["entity", "word"]).groupBy("row")
-            .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("more")))
+    entities = found.select("row", F.explode("entities").alias("entity"))
+    more = (_places_of(found, revealing.select("slot")).join(revealing, "word").join(entities, ["row", "entity"], "left_semi")
+            .groupBy("row").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("more")))
     return found.join(more, "row", "left").select("doc_id", F.concat(
         "known", F.coalesce("more", F.array().cast(SPANS_SQL))).alias("personal"))
 

@@ -198,6 +198,15 @@ def test_a_rare_name_beside_a_rare_address_counts(spark):
     assert marked_words(spark, texts, 400) == ["Zebulon"]
 
 
+def test_revealing_names_are_marked_in_the_whole_text(spark):
+    texts = [f"{t} message" for t in made_up_texts(400, words=20)]
+    far = "message " * 40
+    texts += [f"{far}Zebulon zeb@mail.example.org {far}Zebulon",  # name and address are made up for the test
+              f"Zebulon {far}zeb@mail.example.org", *["message Zebulon zeb@mail.example.org"] * 2]
+    assert marked_words(spark, texts, 400) == ["Zebulon"] * 2
+    assert marked_words(spark, texts, 401) == ["Zebulon"]
+
+
 def test_toxicity_on_held_out_rows(spark):
     texts = made_up_texts(600, words=30)
     texts = [f"{t} grobnak vilexor" if i % 5 == 0 else t for i, t in enumerate(texts)]  # invented insults
