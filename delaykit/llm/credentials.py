@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from delaykit.llm.rows import store
 from delaykit.llm.spans import SPANS_SQL, Span, count_of, of_kinds, overlaps, span_array, span_text
-from delaykit.llm.word_tokens import slices
+from delaykit.llm.word_tokens import Remembered, slices
 from delaykit.sources.tables import read_table
 
 ASSIGNED = re.compile(
@@ -31,11 +31,13 @@ ASSIGNED_NAMES = ("passw", "secret", "token", "key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 HEX_WORTH_A_LOOK = re.compile(r"[0-9a-f]{32}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 KINDS = ("assign", "access", "hex")
 
 #: Labelled examples that an automaton learns from, and the length up to which they serve.
-EXAMPLES, EXAMPLE_LENGTH = 400, 128
+EXAMPLES, EXAMPLE_LENGTH = 400, 1024
+#: Strings up to this length are judged once and remembered.
+REMEMBERED_LENGTH = 64
 #: Chance of keeping two states apart that behave alike; smaller merges more.
 SIGNIFICANCE = 0.01
 #: Probability of a character that a state has never seen.
@@ -55,12 +57,6 @@ def known_credentials(text: str) -> list[tuple[Span, str]]:
     return sorted(found, key=lambda x: (x[0][1], KINDS.index(x[0][0])))
 
 
-def possible_credentials(text: str, known: list[Span]) -> list[tuple[int, int, str]]:
-    """Strings of 16 characters or more with letters and digits that no known span covers."""
-    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]) and not overlaps(*m.span(), known)]
-
-
 class FormatAutomaton:
     """A probabilistic automaton learnt from example strings.
 
@@ -153,25 +149,17 @@ class FormatAutomaton:
         return (total + math.log2(self.states[state][None] or UNSEEN)) / (len(text) + 1)
 
 
-def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kind and value of each credential found by pattern that can serve as an example."""
     for batch in slices(batches, "text"):
-        known, values, others = [], [], []
-        for text in batch.column("text").to_pylist():
-            own = known_credentials(text or "")
-            known.append([span for span, _ in own])
-            values.append([value for _, value in own])
-            others.append([{"start": s, "end": e, "value": v} for s, e, v in possible_credentials(text or "", known[-1])])
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), span_array(known), pa.array(values, pa.list_(pa.string())), pa.array(others, kind)],
-            ["doc_id", "known", "credentials", "others"])
-
-
-def learn_formats(found: DataFrame, examples: int = EXAMPLES) -> dict[str, FormatAutomaton]:
+        found = {(span[0], value) for text in batch.column("text").to_pylist()
+                 for span, value in known_credentials(text or "") if len(value) <= EXAMPLE_LENGTH}
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], ["kind", "value"])
+
+
+def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, FormatAutomaton]:
     """An automaton for each kind, from ``examples`` distinct credentials of it, the first by a hash."""
-    labelled = (found.where("size(known) > 0")
-                .select(F.explode(F.arrays_zip(F.col("known.kind").alias("kind"), F.col("credentials").alias("value"))).alias("x"))
-                .select("x.kind", "x.value").where(F.length("value") <= EXAMPLE_LENGTH).distinct())
+    labelled = store(docs.select("text").mapInArrow(_labelled, "kind string, value string").distinct(), "credentials")
     learnt = {}
     for kind in KINDS:
         rows = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
@@ -192,22 +180,23 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     columns are not read.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = store(docs.select("doc_id", "text").mapInArrow(
-        _found, f"doc_id {id_type}, known {SPANS_SQL}, credentials array<string>, "
-                "others array<struct<start:int,end:int,value:string>>"), "credentials")
-    formats = found.sparkSession.sparkContext.broadcast(learn_formats(found, examples))
+    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(docs, examples))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        def follows(value: str) -> bool:
+            return any(a.score(value) >= a.threshold for a in formats.value.values())
+
+        remembered = Remembered(follows)
+        for batch in slices(batches, "text"):
             spans = []
-            for known, others in zip(batch.column("known").to_pylist(), batch.column("others").to_pylist()):
-                own = [(x["kind"], x["start"], x["end"]) for x in known]
-                own += [("format", x["start"], x["end"]) for x in others
-                        if any(a.score(x["value"]) >= a.threshold for a in formats.value.values())]
-                spans.append(sorted(own, key=lambda s: s[1]))  # stable: known ones keep their order
+            for text in batch.column("text").to_pylist():
+                known = [span for span, _ in known_credentials(text or "")]
+                own = [("format", *m.span()) for m in CANDIDATE.finditer(text or "")
+                       if (remembered[m[0]] if len(m[0]) <= REMEMBERED_LENGTH else follows(m[0])) and not overlaps(*m.span(), known)]
+                spans.append(sorted(known + own, key=lambda s: s[1]))  # stable: known ones keep their order
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), span_array(spans)], ["doc_id", "secrets"])
 
-    return found.select("doc_id", "known", "others").mapInArrow(judge, f"doc_id {id_type}, secrets {SPANS_SQL}")
+    return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {id_type}, secrets {SPANS_SQL}")
 
 
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:

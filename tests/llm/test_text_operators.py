@@ -177,6 +177,15 @@ def test_credentials_by_pattern_and_by_format(spark):
     assert learnt.score(made_up[55]) > learnt.score("internationalisation") + 4
 
 
+def test_short_credentials_of_letters_are_scored(spark):
+    rnd = random.Random(3)
+    made_up = ["".join(rnd.choice("QXZK") for _ in range(10)) for _ in range(220)]  # passwords made up for the test
+    texts = [f"password = {key}" for key in made_up[:200]] + [f"international {key} words" for key in made_up[200:]]
+    rows = {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in credentials.find_credentials(documents(spark, texts)).collect()}
+    found = [rows[i] for i in range(200, 220)]
+    assert found.count([("format", 14, 24)]) >= 15 and all(x in ([], [("format", 14, 24)]) for x in found)
+
+
 def test_personal_data_and_what_reveals_it(spark):
     texts = [f"{w} Zebulon wrote from 10.0.0.7 {w}" for w in made_up_texts(6, words=3)]
     texts += made_up_texts(60) + ["a b.c@d.example.org call +1 (555) 010-9999 or pay 4111 1111 1111 1111", None]
