@@ -12,7 +12,7 @@ from delaykit.plans.feature_jobs import training_tables
 from delaykit.session import new_folder
 from delaykit.sources import dimensions as dims
 from delaykit.sources import flight_csv as fc
-from delaykit.sources.tables import read_table, write_csv
+from delaykit.sources.tables import read_csv, read_table, write_csv
 
 FEATURE_TABLE_SCHEMA = (
     "record_id bigint, review_id int, date_origin_id string, month int, day_of_month int, "
@@ -51,7 +51,7 @@ def carrier_review_export(spark: SparkSession, data_dir: str, path: str | None =
     path = path or new_folder(spark, "carrier_review_export")
     export = dims.carrier_review_export(carrier_dimension(spark, data_dir), reviews_scan(spark, data_dir))
     write_csv(export, path, header=True)
-    return spark.read.option("header", "true").schema(REVIEW_EXPORT_SCHEMA).csv(path)
+    return read_csv(spark, path, REVIEW_EXPORT_SCHEMA)
 
 
 def review_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

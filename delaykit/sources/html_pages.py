@@ -23,7 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaykit.sources.tables import bounded_broadcast
+from delaykit.session import new_folder
+from delaykit.sources.tables import bounded_broadcast, write_parquet
 
 # Ship this module's code with the tasks that use it, so executors need not
 # have the package installed: functions and classes here are pickled by value.
@@ -309,11 +310,12 @@ def extract_links(pages: DataFrame, base: str = SITE_BASE) -> DataFrame:
 def extract_review_summaries(pages: DataFrame, base: str = SITE_BASE) -> DataFrame:
     """Pages reached by a directory link (each page row once), with heading, rating and count.
 
-    The link targets are a semi-join on URL: a page row is kept once however
-    many links reach it. The distinct target URLs are broadcast when their
+    The links are extracted once and stored. Their targets are a semi-join on
+    URL: a page row is kept once however many links reach it. The distinct target URLs are broadcast when their
     count is within the bound, so the pages (with their HTML) are not shuffled.
     """
-    targets = bounded_broadcast(extract_links(pages, base).select("url").distinct())
+    links = write_parquet(extract_links(pages, base), new_folder(pages.sparkSession, "page-links"))
+    targets = bounded_broadcast(links.select("url").distinct())
     src = ok_pages(pages).join(targets, "url", "left_semi").select("page_id", "url", "html")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

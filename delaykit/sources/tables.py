@@ -49,11 +49,22 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
         .option("header", str(header).lower())
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what :func:`write_csv` wrote with a header, whatever the texts hold: quotes, commas, backslashes, line breaks.
+
+    Line breaks inside values keep Spark from splitting a file, so use it for
+    exports of texts. Tables of numbers can be read with plain options.
+    """
+    return (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+            .schema(schema).csv(path))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, known_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 

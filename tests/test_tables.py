@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from delaykit.session import new_folder, work_root
-from delaykit.sources.tables import bounded_broadcast, spread
+from delaykit.sources.tables import bounded_broadcast, read_csv, spread, write_csv
 
 
 def _plan(df) -> str:
@@ -38,3 +38,10 @@ def test_work_folders_are_fresh(spark):
     root = work_root(spark)
     a, b = new_folder(spark, "x"), new_folder(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_texts_survive_a_csv_round_trip(spark, tmp_path):
+    rows = [(1, 'one\ntwo, "three" \\'), (2, "\\"), (3, " 'x' "), (4, None), (5, 'a""b\\"\n\nc'), (6, '"')]  # names made up for the test
+    names = spark.createDataFrame(rows, "id int, name string")
+    write_csv(names, f"{tmp_path}/names")
+    assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/names", "id int, name string").collect())) == rows
