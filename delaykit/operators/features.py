@@ -16,6 +16,8 @@ Plan shape, chosen for very large flight tables:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ REJECT_REASONS = ["null_distance", "unknown_carrier", "unknown_origin", "unknown
                   "no_review", "diverted"]
 
 
-def clean_flights(flights: DataFrame) -> DataFrame:
-    """The flight columns the features need, with codes cleaned (trim, quotes deleted)."""
+def clean_flights(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The flight columns the features need and those in ``keep``, with codes cleaned (trim, quotes deleted)."""
     return flights.select(
         "record_id", "year", "month", "day_of_month", "day_of_week",
         clean_text("op_carrier").alias("carrier_code"),
@@ -46,7 +48,7 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         clean_text("dest").alias("dest_code"),
         F.col("dep_delay_new").alias("dep_delay"),
         F.col("arr_delay_new").alias("arr_delay"),
-        "cancelled", "diverted", "distance",
+        "cancelled", "diverted", "distance", *keep,
     )
 
 
@@ -84,16 +86,18 @@ def lookups(carrier_dim: DataFrame, airport_dim: DataFrame, reviews: DataFrame,
 
 
 def prepare_flights(flights: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame,
-                    reviews: DataFrame, threshold: float = 15.0, lookup_frames: tuple | None = None) -> DataFrame:
+                    reviews: DataFrame, threshold: float = 15.0, lookup_frames: tuple | None = None,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Flights joined to the reference lists, ready for features.
 
     Inner joins on cleaned codes drop unknown codes; a carrier with n review
     rows gives n rows (one per record and review). Diverted flights are dropped
     and rows without a distance are left out (see :func:`flight_rejects`).
-    Cancelled flights and repeated deliveries are kept.
+    Cancelled flights and repeated deliveries are kept. ``keep`` names further
+    flight columns to carry along.
     """
     carriers, origins, dests, revs = lookup_frames or lookups(carrier_dim, airport_dim, reviews)
-    f = clean_flights(flights).where(
+    f = clean_flights(flights, keep).where(
         F.col("distance").isNotNull() & F.coalesce(F.col("diverted") != 1.0, F.lit(True)))
     joined = (f.join(carriers, "carrier_code")
                .join(origins, "origin_code")
@@ -104,6 +108,7 @@ def prepare_flights(flights: DataFrame, carrier_dim: DataFrame, airport_dim: Dat
         "carrier_id", "origin_id", "origin_code", "dest_id",
         disruption_label("cancelled", "arr_delay", threshold).alias("label"),
         "distance", "arr_delay", "dep_delay", "airline_rating", "num_of_airline_reviews",
+        *keep,
     )
 
 

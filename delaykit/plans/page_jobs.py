@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaykit.operators.name_matching import match_cards
 from delaykit.session import new_folder
 from delaykit.sources import html_pages as hp
 from delaykit.sources.dimensions import reviews_from_cards
-from delaykit.sources.tables import read_table, write_csv, write_parquet
+from delaykit.sources.tables import read_csv, read_table, write_csv, write_parquet
 
 REVIEW_SCHEMA = "review_id int, iata_code string, carrier_name string, rating double, num_of_reviews int, page_id bigint"
 
@@ -47,4 +48,10 @@ def carrier_review_refresh(spark: SparkSession, data_dir: str, folder: str | Non
     pages = _pages(spark, data_dir)
     cards = write_parquet(hp.extract_review_cards(pages), f"{folder}/cards")
     write_csv(reviews_from_cards(cards, pages), f"{folder}/reviews", header=True)
-    return spark.read.option("header", "true").schema(REVIEW_SCHEMA).csv(f"{folder}/reviews")
+    return read_csv(spark, f"{folder}/reviews", REVIEW_SCHEMA)
+
+
+def carrier_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawled carrier card with the review row whose name is nearest, where codes are missing or shared."""
+    cards = write_parquet(hp.extract_review_cards(_pages(spark, data_dir)), new_folder(spark, "review-cards"))
+    return match_cards(cards, read_table(spark, data_dir, "carrier_reviews"))
