@@ -10,8 +10,8 @@ probability Jaccard similarity of their weighted shingles.
 Documents that agree in all registers of a band meet in a bucket. A bucket is
 read in order of doc_id, and each document is compared with the first one and
 with the one before it, which settles a bucket of near copies. Where documents
-of a bucket are still in different classes after that, they are compared with
-each other too. Pairs are verified on the full texts.
+of a bucket are still in different classes after that, those that share one of
+their rarest shingles are compared too. Pairs are verified on the full texts.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from delaykit.llm.exact_copies import copy_groups
 from delaykit.llm.rows import keep_rows, rows_of, store
-from delaykit.llm.word_tokens import slices
+from delaykit.llm.word_tokens import forget_tokenizers, slices
 from delaykit.sources.tables import read_table
 
 WORDS = 5
@@ -35,8 +35,8 @@ SIMILARITY = 0.8
 #: 24 bands of 5 registers find a pair of similarity 0.8 with probability 0.9999.
 BANDS, BAND_REGISTERS = 24, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Documents in a part of a crowded bucket (about), and shingles that are counted at once when two parts meet.
-PART_DOCUMENTS, PART_SHINGLES = 256, 4096
+#: Slots in which shingles are counted, and bytes of text whose shingles are held at once.
+SLOTS, SLICE_BYTES = 1 << 20, 1_500_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -111,7 +111,8 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with equal weights, so that texts whose plain sets are similar meet as well.
     For all other texts the two signatures are the same.
     """
-    for batch in slices(batches, "text"):
+    forget_tokenizers()
+    for batch in slices(batches, "text", SLICE_BYTES):
         text, shingle, weight = weighted_shingles(batch.column("text"))
         keys = _band_keys(prob_minhash(text, shingle, weight, len(batch)))
         least, most = np.full(len(batch), np.iinfo(np.int64).max), np.zeros(len(batch), np.int64)
@@ -191,8 +192,9 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose texts are similar enough."""
+    forget_tokenizers()
     for whole in batches:
-        for batch in slices(iter([whole]), "text_b"):
+        for batch in slices(iter([whole]), "text_b", SLICE_BYTES):
             firsts = batch.column("text_a").dictionary_encode()  # a text that many are compared with is taken apart once
             sets = []
             for texts in (firsts.dictionary, batch.column("text_b")):
@@ -213,76 +215,75 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         _verified, "a long, b long")
 
 
-def _links_within(rows: pa.Table) -> pa.Table:
-    """Links a, b that join documents of different classes, from all pairs of the given documents.
+def rare_shingles(texts: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """The rarest shingles of each text, so many that two similar texts have one in common.
 
-    The shingles that texts share are counted for all pairs together. No
-    probability Jaccard exceeds the weight that either text has in common with
-    the other, so few pairs need it worked out. Pairs that earlier links have
-    joined are left out.
+    Shingles are ordered by how common they are. If two texts are similar, the
+    first one that they share has few others before it: a fifth of either text
+    at most, and a ninth of the text with fewer shingles. ``short`` marks the
+    shingles within that ninth. Texts that repeat some shingles more than others
+    go by weight, and all their rows are short. How common a shingle is comes
+    from a table of fixed size; a coarse count costs time but loses no pair.
     """
-    n, ids, roots = len(rows), rows["doc_id"].to_pylist(), rows["root"].to_numpy()
-    text, shingle, weight = weighted_shingles(pa.concat_arrays(rows["text"].chunks))
-    bounds = np.searchsorted(text, np.arange(n + 1))
-    size = np.diff(bounds)
-    share = weight / np.bincount(text, weight, n)[text]
-    uneven = np.array([len(set(weight[i:j].tolist())) > 1 for i, j in zip(bounds, bounds[1:])])
-    _, column, found = np.unique(shingle, return_inverse=True, return_counts=True)
-    order = np.flatnonzero(found[column] > 1)
-    order = order[np.argsort(column[order], kind="stable")]
-    column = np.unique(column[order], return_inverse=True)[1]
-    common, weight_in = np.zeros((n, n)), np.zeros((n, n))
-    for low in range(0, int(column.max(initial=-1)) + 1, PART_SHINGLES):
-        here = slice(*np.searchsorted(column, [low, low + PART_SHINGLES]))
-        at = text[order[here]], column[here] - low
-        has, shares = np.zeros((2, n, PART_SHINGLES), np.float32)
-        has[at], shares[at] = 1, share[order[here]]
-        common += has @ has.T
-        if uneven.any():
-            weight_in += shares @ has.T
-    plain = common / np.maximum(1, size[:, None] + size - common) >= SIMILARITY
-    weighted = (uneven[:, None] | uneven) & (np.minimum(weight_in, weight_in.T) >= SIMILARITY - 0.001)  # rounding
-    apart = np.triu(roots[:, None] != roots, 1)
-    class_of = {r: r for r in roots.tolist()}
-
-    def top(root: int) -> int:
-        while class_of[root] != root:
-            class_of[root] = root = class_of[class_of[root]]
-        return root
-
-    links = []
-    for pairs, sure in ((plain & apart, True), (weighted & ~plain & apart, False)):
-        for i, j in np.argwhere(pairs).tolist():
-            a, b = top(int(roots[i])), top(int(roots[j]))
-            if a != b and (sure or similarity(*((shingle[bounds[k]:bounds[k + 1]], weight[bounds[k]:bounds[k + 1]])
-                                                for k in (i, j))) >= SIMILARITY):
-                class_of[a] = b
-                links.append((ids[i], ids[j]))
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    def slot(shingle: np.ndarray) -> np.ndarray:
+        return (shingle % np.uint64(slots)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(slots, np.int64)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            found += np.bincount(slot(weighted_shingles(batch.column("text"))[1]), minlength=slots)
+        used = np.flatnonzero(found)
+        yield pa.record_batch({"slot": used, "n": found[used]})
+
+    counts = np.zeros(slots, np.int64)
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE_BYTES):
+            text, shingle, weight = weighted_shingles(batch.column("text"))
+            order = np.lexsort((shingle, shared.value[slot(shingle)], text))
+            shingle, weight = shingle[order], weight[order]
+            first = np.searchsorted(text, np.arange(len(batch) + 1))
+            size, sums = np.diff(first), np.concatenate([[0], np.cumsum(weight)])
+            place, before = np.arange(len(text)) - first[text], sums[:-1] - sums[first[text]]
+            uneven = (np.bincount(text, weight == weight[first[text]], len(batch)) < size)[text]
+            spare = 1 - SIMILARITY + 1e-9
+            used = (place <= spare * size[text]) | (uneven & (before <= spare * (sums[first[1:]] - sums[first[:-1]])[text]))
+            short = uneven | (place <= size[text] * (1 - 2 * SIMILARITY / (1 + SIMILARITY) + 1e-9))
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(text[used])), pa.array(shingle[used].view(np.int64)),
+                                   pa.array(size[text[used]]), pa.array(uneven[used]), pa.array(short[used])],
+                                  ["doc_id", "shingle", "size", "uneven", "short"])
+
+    return texts.select("doc_id", "text").mapInArrow(choose, "doc_id long, shingle long, size long, uneven boolean, short boolean")
 
 
 def remaining_links(texts: DataFrame, buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between documents that share a bucket but no class so far.
+    """Links between documents that share a bucket with other classes than their own.
 
-    ``roots`` has the class of each linked document. Every pair of such a bucket
-    is looked at. A large bucket is dealt out in parts, and any two parts meet
-    in a group of their own.
+    ``roots`` has the class of each linked document. Such documents are compared
+    where they share one of their rarest shingles, so texts that have only a
+    template in common don't meet, however many they are. Documents of one
+    class aren't compared again.
     """
     crowded = buckets.groupBy("bucket").count().where("count > 2")
     placed = store(buckets.join(crowded, "bucket").join(roots, F.col("doc_id") == F.col("id"), "left")
                    .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")), "crowded-buckets")
-    unsettled = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where("low < high").select("bucket", F.ceil(F.col("n") / PART_DOCUMENTS).alias("parts")))
-    part = F.pmod(F.xxhash64("doc_id"), "parts")
-    groups = store(placed.join(unsettled, "bucket")
-                   .select("bucket", "doc_id", "root", "parts", part.alias("part"),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-                   .where("part != other or parts = 1")
-                   .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                           "doc_id", "root"), "unsettled-buckets")
-    texts = rows_of(texts, store(groups.select("doc_id").distinct(), "unsettled-ids"))
-    return (groups.join(texts, "doc_id").groupBy("bucket", "low", "high")
-            .applyInArrow(_links_within, "a long, b long").distinct())
+    unsettled = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_ids = store(placed.join(unsettled, "bucket", "left_semi").select("doc_id", "root").distinct(), "unsettled-ids")
+    rare = store(rare_shingles(store(rows_of(texts, open_ids), "unsettled-texts")).join(open_ids, "doc_id"), "rare-shingles")
+    classes = rare.groupBy("shingle", "root").agg(F.max("short").alias("short"))
+    several = classes.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    classes = store(classes.join(several, "shingle", "left_semi"), "shared-shingles")
+    meetings = (classes.where("short").select("shingle", F.col("root").alias("root_a"))
+                .join(classes.select("shingle", F.col("root").alias("root_b")), "shingle").where("root_a != root_b"))
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "root", "size", "uneven", "short"))) for x in "ab")
+    pairs = (meetings.join(a.where("short_a"), ["shingle", "root_a"]).join(b, ["shingle", "root_b"])
+             .where(F.expr("uneven_a or uneven_b") | F.col("size_a").between(SIMILARITY * F.col("size_b"), F.col("size_b")))
+             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
+    return similar_pairs(texts, store(pairs, "rare-pairs"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaykit.llm.rows import keep_rows, store
-from delaykit.llm.word_tokens import Remembered, laid_out, letter_words, slices
+from delaykit.llm.word_tokens import Remembered, forget_tokenizers, laid_out, letter_words, slices
 from delaykit.sources.tables import read_table
 
 #: Labelled documents to learn from at most, the first by a hash of their id.
@@ -73,6 +73,7 @@ def text_terms(texts: pa.Array, terms_of: Remembered, kind: str) -> tuple[np.nda
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_tokenizers()
     terms_of = Remembered(lambda word: np.array(_word_terms(word), "<i8").tobytes())
     for batch in slices(batches, "text"):
         text, terms = text_terms(batch.column("text"), terms_of, "<i8")
@@ -184,6 +185,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tokenizers()
         voters = shared.value.voters
         votes_of = Remembered(lambda word: np.array([voters[t] for t in _word_terms(word) if t in voters], "<i2").tobytes())
         for batch in slices(batches, "text"):

@@ -158,11 +158,17 @@ def tokenizer_of(vocabulary, kind: type = WordTokenizer):
     return _TOKENIZERS[key]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about SLICE_BYTES of text; a longer text comes alone."""
+def forget_tokenizers() -> None:
+    """Free the tokenizers of an earlier job in this worker process, with all words that they remember."""
+    _TOKENIZERS.clear()
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``slice_bytes`` of text; a longer text comes alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()

@@ -246,3 +246,42 @@ def test_chat_log_folds_events_and_restores_control_strings(spark):
     assert chat_log.read_turns(text) == [("user", control), ("assistant", control)]
     digest = {r["conv_id"]: r for r in chat_log.conversation_digests(formatted).collect()}
     assert digest[1]["loss_chars"] == len(control) and digest[None]["n_turns"] == 1
+
+
+def test_rarest_shingles_of_similar_texts_meet(spark):
+    """Every pair of similarity 0.8 shares a shingle that is among the rarest of both texts, and short in the smaller one."""
+    rnd = random.Random(9)
+    template = made_up_texts(1, words=150, seed=4)[0].split()
+    texts = []
+    for _ in range(60):
+        words = template[:rnd.randint(110, 150)]
+        for _ in range(rnd.randint(0, 5)):
+            words[rnd.randrange(len(words))] = f"w{rnd.randint(0, 3)}"
+        texts.append(" ".join(words + words[:10] * rnd.choice([0, 0, 0, 6])))
+    rare = {}
+    for r in near_copies.rare_shingles(documents(spark, texts), slots=64).collect():  # nearly all counts collide
+        rare.setdefault(r["doc_id"], {})[r["shingle"]] = r
+    text, shingle, weight = near_copies.weighted_shingles(pa.array(texts))
+    sets = [(shingle[text == i], weight[text == i]) for i in range(len(texts))]
+    similar = [(i, j) for i in range(60) for j in range(i) if near_copies.similarity(sets[i], sets[j]) >= 0.8]
+    assert 20 < len(similar) < 1700
+    for i, j in similar:
+        both = [(rare[i][s], rare[j][s]) for s in rare[i].keys() & rare[j].keys()]
+        assert any(x["short"] and (x["uneven"] or y["uneven"] or x["size"] <= y["size"])
+                   for pair in both for x, y in (pair, pair[::-1]))
+
+
+def test_cost_of_a_template_grows_with_the_documents(spark):
+    """Unlike documents with a long template in common are not compared in pairs, but near copies among them are found."""
+    template = made_up_texts(1, words=170, seed=4)[0]
+    compared = []
+    for n in (200, 400):
+        texts = [f"{template} {t}" for t in made_up_texts(n, words=34, seed=n)]
+        texts[7] = texts[3].rsplit(" ", 2)[0]
+        docs = documents(spark, texts).select("doc_id", "text")
+        buckets = docs.selectExpr("1L bucket", "doc_id")  # as if all had met
+        links = near_copies.remaining_links(docs, buckets, docs.selectExpr("doc_id id", "doc_id root").limit(0))
+        assert [tuple(r) for r in links.collect()] == [(3, 7)]
+        rare = near_copies.rare_shingles(docs).where("short").groupBy("shingle").count()
+        compared.append(rare.selectExpr("sum(count * (count - 1))").first()[0])
+    assert compared[1] < 3 * max(compared[0], 200)
