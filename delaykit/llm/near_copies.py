@@ -11,7 +11,7 @@ Documents that agree in all registers of a band meet in a bucket. A bucket is
 read in order of doc_id, and each document is compared with the first one and
 with the one before it, which settles a bucket of near copies. Where documents
 of a bucket are still in different classes after that, those that share one of
-their rarest shingles are compared too. Pairs are verified on the full texts.
+their rarest shingles with another class are compared with each other too. Pairs are verified on the full texts.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 #: 24 bands of 5 registers find a pair of similarity 0.8 with probability 0.9999.
 BANDS, BAND_REGISTERS = 24, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Documents in a part of a crowded bucket (about), and shingles that are counted at once when two parts meet.
+PART_DOCUMENTS, PART_SHINGLES = 256, 4096
 #: Slots in which shingles are counted, and bytes of text whose shingles are held at once.
 SLOTS, SLICE_BYTES = 1 << 20, 1_500_000
 
@@ -260,30 +262,98 @@ def rare_shingles(texts: DataFrame, slots: int = SLOTS) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(choose, "doc_id long, shingle long, size long, uneven boolean, short boolean")
 
 
+def _links_within(rows: pa.Table) -> pa.Table:
+    """Links a, b that join documents of different classes, from all pairs of the given documents.
+
+    The shingles that texts share are counted for all pairs together. No
+    probability Jaccard exceeds the weight that either text has in common with
+    the other, so few pairs need it worked out. Pairs that earlier links have
+    joined are left out.
+    """
+    n, ids, roots = len(rows), rows["doc_id"].to_pylist(), rows["root"].to_numpy()
+    found, seen = [], 0
+    for batch in slices(rows.select(["text"]).to_batches(), "text", SLICE_BYTES):
+        text, shingle, weight = weighted_shingles(batch.column("text"))
+        found.append((text + seen, shingle, weight))
+        seen += len(batch)
+    text, shingle, weight = map(np.concatenate, zip(*found))
+    bounds = np.searchsorted(text, np.arange(n + 1))
+    size = np.diff(bounds)
+    share = weight / np.bincount(text, weight, n)[text]
+    uneven = np.array([len(set(weight[i:j].tolist())) > 1 for i, j in zip(bounds, bounds[1:])])
+    _, column, texts_with = np.unique(shingle, return_inverse=True, return_counts=True)
+    order = np.flatnonzero(texts_with[column] > 1)
+    order = order[np.argsort(column[order], kind="stable")]
+    column = np.unique(column[order], return_inverse=True)[1]
+    common, weight_in = np.zeros((n, n)), np.zeros((n, n))
+    for low in range(0, int(column.max(initial=-1)) + 1, PART_SHINGLES):
+        here = slice(*np.searchsorted(column, [low, low + PART_SHINGLES]))
+        at = text[order[here]], column[here] - low
+        has, shares = np.zeros((2, n, PART_SHINGLES), np.float32)
+        has[at], shares[at] = 1, share[order[here]]
+        common += has @ has.T
+        if uneven.any():
+            weight_in += shares @ has.T
+    plain = common / np.maximum(1, size[:, None] + size - common) >= SIMILARITY
+    weighted = (uneven[:, None] | uneven) & (np.minimum(weight_in, weight_in.T) >= SIMILARITY - 0.001)  # rounding
+    apart = np.triu(roots[:, None] != roots, 1)
+    class_of = {r: r for r in roots.tolist()}
+
+    def top(root: int) -> int:
+        while class_of[root] != root:
+            class_of[root] = root = class_of[class_of[root]]
+        return root
+
+    links = []
+    for pairs, sure in ((plain & apart, True), (weighted & ~plain & apart, False)):
+        for i, j in np.argwhere(pairs).tolist():
+            a, b = top(int(roots[i])), top(int(roots[j]))
+            if a != b and (sure or similarity(*((shingle[bounds[k]:bounds[k + 1]], weight[bounds[k]:bounds[k + 1]])
+                                                for k in (i, j))) >= SIMILARITY):
+                class_of[a] = b
+                links.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def may_be_similar(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Ids of the documents that share a rare shingle with a document of another class.
+
+    ``classes`` is a stored table of doc_id and root. Texts that have only a
+    template in common share none, so they are left out, however many they are.
+    """
+    rare = store(rare_shingles(store(rows_of(texts, classes), "unsettled-texts")).join(classes, "doc_id"), "rare-shingles")
+    short = F.when(F.col("short"), F.col("root"))
+    met = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                      F.min(short).alias("low_short"), F.max(short).alias("high_short")).where("low < high")
+    # One of two similar texts has the shared shingle among its short ones, whichever it is.
+    return rare.join(met, "shingle").where("low_short != root or high_short != root or short").select("doc_id").distinct()
+
+
 def remaining_links(texts: DataFrame, buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between documents that share a bucket with other classes than their own.
+    """Links between documents that share a bucket but no class so far.
 
-    ``roots`` has the class of each linked document. Such documents are compared
-    where they share one of their rarest shingles, so texts that have only a
-    template in common don't meet, however many they are. Documents of one
-    class aren't compared again.
+    ``roots`` has the class of each linked document. All pairs of such a bucket
+    are looked at, but for documents whose rare shingles rule them out. A large
+    bucket is dealt out in parts, and any two parts meet in a group of their own.
     """
     crowded = buckets.groupBy("bucket").count().where("count > 2")
     placed = store(buckets.join(crowded, "bucket").join(roots, F.col("doc_id") == F.col("id"), "left")
                    .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")), "crowded-buckets")
-    unsettled = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_ids = store(placed.join(unsettled, "bucket", "left_semi").select("doc_id", "root").distinct(), "unsettled-ids")
-    rare = store(rare_shingles(store(rows_of(texts, open_ids), "unsettled-texts")).join(open_ids, "doc_id"), "rare-shingles")
-    classes = rare.groupBy("shingle", "root").agg(F.max("short").alias("short"))
-    several = classes.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    classes = store(classes.join(several, "shingle", "left_semi"), "shared-shingles")
-    meetings = (classes.where("short").select("shingle", F.col("root").alias("root_a"))
-                .join(classes.select("shingle", F.col("root").alias("root_b")), "shingle").where("root_a != root_b"))
-    a, b = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "root", "size", "uneven", "short"))) for x in "ab")
-    pairs = (meetings.join(a.where("short_a"), ["shingle", "root_a"]).join(b, ["shingle", "root_b"])
-             .where(F.expr("uneven_a or uneven_b") | F.col("size_a").between(SIMILARITY * F.col("size_b"), F.col("size_b")))
-             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
-    return similar_pairs(texts, store(pairs, "rare-pairs"))
+    several = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    classes = store(placed.join(several, "bucket", "left_semi").select("doc_id", "root").distinct(), "unsettled-classes")
+    placed = store(placed.join(store(may_be_similar(texts, classes), "similar-ids"), "doc_id", "left_semi"), "doubtful-buckets")
+    unsettled = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+                 .where("low < high").select("bucket", F.ceil(F.col("n") / PART_DOCUMENTS).alias("parts")))
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    groups = store(placed.join(unsettled, "bucket")
+                   .select("bucket", "doc_id", "root", "parts", part.alias("part"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+                   .where("part != other or parts = 1")
+                   .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                           "doc_id", "root"), "unsettled-buckets")
+    texts = rows_of(texts, store(groups.select("doc_id").distinct(), "unsettled-ids"))
+    return (groups.join(texts, "doc_id").groupBy("bucket", "low", "high")
+            .applyInArrow(_links_within, "a long, b long").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -271,17 +271,14 @@ def test_rarest_shingles_of_similar_texts_meet(spark):
                    for pair in both for x, y in (pair, pair[::-1]))
 
 
-def test_cost_of_a_template_grows_with_the_documents(spark):
-    """Unlike documents with a long template in common are not compared in pairs, but near copies among them are found."""
+def test_documents_with_only_a_template_in_common_are_not_compared(spark):
+    """Unlike documents of one bucket are left out by their rare shingles, but near copies among them are found."""
     template = made_up_texts(1, words=170, seed=4)[0]
-    compared = []
-    for n in (200, 400):
+    for n in (200, 800):
         texts = [f"{template} {t}" for t in made_up_texts(n, words=34, seed=n)]
         texts[7] = texts[3].rsplit(" ", 2)[0]
         docs = documents(spark, texts).select("doc_id", "text")
-        buckets = docs.selectExpr("1L bucket", "doc_id")  # as if all had met
-        links = near_copies.remaining_links(docs, buckets, docs.selectExpr("doc_id id", "doc_id root").limit(0))
+        classes = docs.selectExpr("doc_id", "doc_id root")
+        assert sorted(r[0] for r in near_copies.may_be_similar(docs, classes).collect()) == [3, 7]
+        links = near_copies.remaining_links(docs, docs.selectExpr("1L bucket", "doc_id"), classes.toDF("id", "root").limit(0))
         assert [tuple(r) for r in links.collect()] == [(3, 7)]
-        rare = near_copies.rare_shingles(docs).where("short").groupBy("shingle").count()
-        compared.append(rare.selectExpr("sum(count * (count - 1))").first()[0])
-    assert compared[1] < 3 * max(compared[0], 200)
