@@ -237,11 +237,12 @@ def sanitised(text: str | None, spans: list[dict] | None) -> str | None:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data taken out of its text; doc_id has to be unique, all columns stay."""
-    spans = find_personal_data(docs).withColumnRenamed("doc_id", "found_id")
+    """``docs`` with personal data taken out of its text; all rows and columns stay, also rows that repeat a doc_id."""
+    rows = store(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("at")), "numbered-texts")
+    spans = find_personal_data(rows.select(F.col("at").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "at")
     clean = F.udf(sanitised, "string", useArrow=True)
-    joined = docs.join(store(spans, "personal-spans"), F.col("doc_id").eqNullSafe(F.col("found_id")))
-    return joined.select(*(clean(docs[c], "personal").alias(c) if c == "text" else docs[c] for c in docs.columns))
+    return rows.join(store(spans, "personal-spans"), "at").select(
+        *(clean("doc.text", "personal").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

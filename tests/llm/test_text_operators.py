@@ -282,3 +282,10 @@ def test_documents_with_only_a_template_in_common_are_not_compared(spark):
         assert sorted(r[0] for r in near_copies.may_be_similar(docs, classes).collect()) == [3, 7]
         links = near_copies.remaining_links(docs, docs.selectExpr("1L bucket", "doc_id"), classes.toDF("id", "root").limit(0))
         assert [tuple(r) for r in links.collect()] == [(3, 7)]
+
+
+def test_sanitising_keeps_rows_that_repeat_an_id(spark):
+    texts = ["call +1 (555) 010-9999 now", "nothing here", "from 10.0.0.7", None]  # made up for the test
+    rows = personal_data.sanitise(documents(spark, texts, [5, 5, 5, None])).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "", r["run"]) for r in rows) == [
+        (0, "", "r"), (5, "call [PHONE] now", "r"), (5, "from [IP]", "r"), (5, "nothing here", "r")]
