@@ -26,7 +26,12 @@ from delaykit.sources.tables import read_table
 
 #: Labelled documents to learn from at most, the first by a hash of their id.
 EXAMPLES = 12_000
+#: Documents that vote without a label at most, drawn from all by a hash of their id.
+UNLABELLED = 4_000
+#: Terms that become voters at most, the strongest first.
 VOTERS = 512
+#: Share of labels that are taken to be wrong at least.
+LABEL_ERROR = 0.03
 #: Toxic examples that a voter has to fire on.
 LEAST_HITS = 2
 #: Log-likelihood that a voter has to explain, so that chance alone makes none.
@@ -94,38 +99,44 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.bias + np.bincount(text, self.weights[voter], n_texts))))
 
 
-def choose_voters(examples: DataFrame, toxic: int, clean: int) -> list[int]:
+def choose_voters(examples: DataFrame, toxic: int, clean: int, voters: int = VOTERS) -> list[int]:
     """Terms that are much more common in toxic examples, by the likelihood ratio of the difference."""
-    hits = (examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+    hits = (examples.where("toxic is not null").select("toxic", F.explode("terms").alias("term")).groupBy("term")
             .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where(F.col("a") >= LEAST_HITS))
     a, b = F.col("a"), F.col("b")
     share = (a + b) / F.lit(toxic + clean)
     gain = a * F.log(a / toxic / share) + F.when(b > 0, b * F.log(b / clean / share)).otherwise(0.0)
-    rows = (hits.where((a / toxic > 3 * (b + 1) / clean) & (gain >= LEAST_GAIN)).orderBy(gain.desc(), "term").limit(VOTERS)).collect()
+    rows = (hits.where((a / toxic > 3 * (b + 1) / clean) & (gain >= LEAST_GAIN)).orderBy(gain.desc(), "term").limit(voters)).collect()
     return [r["term"] for r in rows]
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 8) -> np.ndarray:
     """Probability that each example is toxic, from the votes and how reliable and how independent voters are.
 
-    The given labels start the estimate and stay a part of it, since they may be wrong now and then.
+    A given label (0 or 1; -1 where there is none) is one more vote, whose
+    reliability is estimated like that of the others. Labels only start the
+    estimate, and enough votes against one overturn it.
     """
-    belief = np.where(labels == 1, 0.95, 0.02)
+    known, toxic = labels >= 0, labels == 1
+    belief, counts = np.where(toxic, 0.95, 0.02), known.astype(float)  # the first round sees labelled examples alone
     for _ in range(rounds):
-        on_toxic = (votes.T @ belief + 0.1) / (belief.sum() + 1)
-        on_clean = (votes.T @ (1 - belief) + 0.1) / ((1 - belief).sum() + 10)
-        rest = votes - np.outer(belief, on_toxic) - np.outer(1 - belief, on_clean)
+        yes, no = belief * counts, (1 - belief) * counts
+        on_toxic = (votes.T @ yes + 0.1) / (yes.sum() + 1)
+        on_clean = (votes.T @ no + 0.1) / (no.sum() + 10)
+        rest = (votes - np.outer(belief, on_toxic) - np.outer(1 - belief, on_clean)) * counts[:, None]
         rest /= np.sqrt((rest ** 2).sum(0)) + 1e-9
-        echo = np.maximum(1, np.maximum(0, rest.T @ rest).sum(0))  # voters that say the same share one voice
+        echo = np.sqrt(np.maximum(1, np.maximum(0, rest.T @ rest).sum(0)))  # voters that say the same lose weight
         present = np.log(on_toxic / on_clean) / echo
         absent = np.log((1 - on_toxic) / (1 - on_clean)) / echo
-        odds = np.log(belief.mean() / (1 - belief.mean())) + votes @ present + (1 - votes) @ absent
-        by_votes = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        belief = np.clip(0.7 * np.where(labels == 1, 0.98, 0.01) + 0.3 * by_votes, 1e-3, 1 - 1e-3)
+        odds = np.log(yes.sum() / no.sum()) + votes @ present + (1 - votes) @ absent
+        label_on_toxic = min(yes[toxic].sum() / yes[known].sum(), 1 - LABEL_ERROR)
+        label_on_clean = max(no[toxic].sum() / no[known].sum(), LABEL_ERROR)
+        odds += np.where(toxic, np.log(label_on_toxic / label_on_clean), np.log((1 - label_on_toxic) / (1 - label_on_clean))) * known
+        belief, counts = 1 / (1 + np.exp(-np.clip(odds, -7, 7))), np.ones(len(labels))
     return belief
 
 
-def fit_linear(votes: np.ndarray, belief: np.ndarray, penalty: float = 0.3, rounds: int = 25) -> tuple[np.ndarray, float]:
+def fit_linear(votes: np.ndarray, belief: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities as labels, by Newton's method."""
     x = np.hstack([votes, np.ones((len(votes), 1))])
     shrink = np.full(x.shape[1], penalty)
@@ -149,30 +160,37 @@ def best_cut(odds: np.ndarray, labels: np.ndarray) -> float:
     return float(odds[order[at:at + 2]].mean())
 
 
-def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
-    """Learn from at most ``examples`` labelled documents outside the held-out fold.
+def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, unlabelled: int = UNLABELLED,
+          voters: int = VOTERS) -> ToxicityModel:
+    """Learn from at most ``examples`` labelled and ``unlabelled`` other documents outside the held-out fold.
 
     ``labels`` has doc_id and toxic (0 or 1; null means not labelled). Without
     toxic examples the model has no voters and calls everything clean.
     """
-    chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-              .select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("labelled"), "labelled").limit(examples))
-    sample = store(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    own = F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
+    by_hash = [F.xxhash64("example"), "example"]
+    labelled = (labels.where(F.col("toxic").isin(0, 1) & own)
+                .select(F.col("doc_id").alias("example"), F.col("toxic").cast("int").alias("toxic")).orderBy(*by_hash).limit(examples))
+    others = (docs.where(own).select(F.col("doc_id").alias("example"), F.lit(None).cast("int").alias("toxic"))
+              .orderBy(*by_hash).limit(unlabelled))
+    chosen = labelled.unionByName(others).groupBy("example").agg(F.max("toxic").alias("toxic"))
+    sample = store(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("example"))
                    .select("toxic", "text").mapInArrow(_example_terms, "toxic int, terms array<long>"), "toxicity-examples")
-    total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    voters = choose_voters(sample, toxic, total - toxic) if 0 < toxic < total else []
-    if not voters:
+    total, toxic = sample.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    terms = choose_voters(sample, toxic, total - toxic, voters) if 0 < toxic < total else []
+    if not terms:
         return ToxicityModel({}, np.zeros(0), -6.0)
-    wanted = F.array_intersect("terms", F.array(*map(F.lit, voters)))
-    rows = sample.select("toxic", wanted.alias("terms")).toPandas()  # one row for each example, VOTERS terms at most
-    voters = {term: i for i, term in enumerate(voters)}
-    votes = np.zeros((len(rows), len(voters)))
-    for i, terms in enumerate(rows["terms"]):
-        votes[i, [voters[t] for t in terms]] = 1
-    labels = rows["toxic"].to_numpy()
-    weights, bias = fit_linear(votes, label_model(votes, labels))
-    return ToxicityModel(voters, weights, bias - best_cut(votes @ weights + bias, labels))
+    wanted = F.array_intersect("terms", F.array(*map(F.lit, terms)))
+    # One row for each example, with ``voters`` terms at most.
+    rows = sample.select(F.coalesce("toxic", F.lit(-1)).alias("toxic"), wanted.alias("terms")).toPandas()
+    place = {term: i for i, term in enumerate(terms)}
+    votes = np.zeros((len(rows), len(place)))
+    for i, found in enumerate(rows["terms"]):
+        votes[i, [place[t] for t in found]] = 1
+    given = rows["toxic"].to_numpy()
+    weights, bias = fit_linear(votes, label_model(votes, given))
+    known = given >= 0
+    return ToxicityModel(place, weights, bias - best_cut(votes[known] @ weights + bias, given[known]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -289,3 +289,21 @@ def test_sanitising_keeps_rows_that_repeat_an_id(spark):
     rows = personal_data.sanitise(documents(spark, texts, [5, 5, 5, None])).collect()
     assert sorted((r["doc_id"] or 0, r["text"] or "", r["run"]) for r in rows) == [
         (0, "", "r"), (5, "call [PHONE] now", "r"), (5, "from [IP]", "r"), (5, "nothing here", "r")]
+
+
+def test_votes_overturn_a_wrong_label():
+    rng = np.random.default_rng(2)
+    toxic = np.arange(900) % 4 == 0
+    votes = (rng.random((900, 12)) < np.where(toxic[:, None], 0.7, 0.02)).astype(float)
+    labels = toxic.astype(int)
+    wrong = np.arange(0, 900, 60)
+    labels[wrong] = 0
+    labels[600:] = -1  # not labelled
+    belief = toxicity.label_model(votes, labels)
+    assert (belief[wrong] > 0.5).all() and ((belief > 0.5) == toxic).mean() > 0.99
+
+
+def test_toxicity_of_an_empty_table(spark):
+    docs, labels = documents(spark, ["a"]).limit(0), spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.score(docs, toxicity.train(docs, labels)).count() == 0
+    assert toxicity.drop_toxic(docs, labels).columns == docs.columns
