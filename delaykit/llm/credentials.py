@@ -6,14 +6,15 @@ what credentials look like here. From a prefix tree of such examples, states
 whose futures can't be told apart statistically are merged (ALERGIA), which
 leaves a probabilistic automaton of the format. Every other string of a text
 that could be a credential is then scored by its likelihood under these
-automata, and it is marked when the examples themselves score no better.
+automata. It is marked when the examples themselves score no better, and when
+it is far likelier as a credential than as one of the ordinary strings here.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,6 +43,10 @@ REMEMBERED_LENGTH = 64
 SIGNIFICANCE = 0.01
 #: Probability of a character that a state has never seen.
 UNSEEN = 1e-6
+#: Bits by which a string must be likelier as a credential: about one string in a thousand is taken to be one.
+LEAST_EVIDENCE = 10.0
+#: Characters that a candidate is made of, and how often they count as seen after each other without any text.
+ALPHABET, ASSUMED_PAIRS = 67, 100
 
 
 def known_credentials(text: str) -> list[tuple[Span, str]]:
@@ -139,33 +144,82 @@ class FormatAutomaton:
                 self._fold(match, state)
                 waiting.extend((k, x) for k in kept for x in sorted(set(self.next[k]) - before[k]))
 
-    def score(self, text: str) -> float:
-        """Mean log2 probability of the characters of ``text`` and of its end."""
+    def bits(self, text: str) -> float:
+        """Log2 probability of ``text`` and its end."""
         state, total = 0, 0.0
         for c in text:
             target, p = self.states[state].get(c, (state, 0.0))
             total += math.log2(p or UNSEEN)
             state = target
-        return (total + math.log2(self.states[state][None] or UNSEEN)) / (len(text) + 1)
+        return total + math.log2(self.states[state][None] or UNSEEN)
 
+    def score(self, text: str) -> float:
+        """Mean log2 probability of the characters of ``text`` and of its end."""
+        return self.bits(text) / (len(text) + 1)
 
-def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Kind and value of each credential found by pattern that can serve as an example."""
-    for batch in slices(batches, "text"):
-        found = {(span[0], value) for text in batch.column("text").to_pylist()
-                 for span, value in known_credentials(text or "") if len(value) <= EXAMPLE_LENGTH}
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], ["kind", "value"])
 
+def _pairs(text: str) -> list[str]:
+    """Each character with the one before it; a blank stands before the first and after the last."""
+    return [a + b for a, b in zip(f" {text}", f"{text} ")]
+
+
+class OrdinaryStrings:
+    """How likely the corpus makes a string that is no credential, by pairs of neighbouring characters."""
+
+    def __init__(self, pairs: dict[str, int]):
+        self.pairs, self.firsts = pairs, Counter()
+        for pair, n in pairs.items():
+            self.firsts[pair[0]] += n
+
+    def bits(self, text: str) -> float:
+        """Log2 probability of ``text`` and its end."""
+        return sum(math.log2((self.pairs.get(p, 0) + ASSUMED_PAIRS / ALPHABET) / (self.firsts[p[0]] + ASSUMED_PAIRS))
+                   for p in _pairs(text))
 
-def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, FormatAutomaton]:
-    """An automaton for each kind, from ``examples`` distinct credentials of it, the first by a hash."""
-    labelled = store(docs.select("text").mapInArrow(_labelled, "kind string, value string").distinct(), "credentials")
+
+class Formats:
+    """Automata of the credentials found by pattern, and the ordinary strings they are told from."""
+
+    def __init__(self, automata: dict[str, FormatAutomaton], ordinary: OrdinaryStrings):
+        self.automata, self.ordinary = automata, ordinary
+
+    def follows(self, text: str) -> bool:
+        """Whether ``text`` looks like a credential."""
+        fits = [a.bits(text) for a in self.automata.values() if a.score(text) >= a.threshold]
+        return bool(fits) and max(fits) - self.ordinary.bits(text) >= LEAST_EVIDENCE
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Credentials found by pattern that can serve as examples, and character pairs of all other candidates, with counts."""
+    for batch in slices(batches, "text"):
+        found, others = Counter(), Counter()
+        for text in batch.column("text").to_pylist():
+            known = known_credentials(text or "")
+            found.update((span[0], value) for span, value in known if len(value) <= EXAMPLE_LENGTH)
+            spans = [span for span, _ in known]
+            others.update(m[0] for m in CANDIDATE.finditer(text or "") if not (spans and overlaps(*m.span(), spans)))
+        for string, n in others.items():
+            for pair in _pairs(string):
+                found["pair", pair] += n
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string()),
+             pa.array(found.values(), pa.int64())], ["kind", "value", "n"])
+
+
+def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats:
+    """An automaton for each kind, from ``examples`` distinct credentials of it, the first by a hash.
+
+    Ordinary strings are counted over all texts.
+    """
+    strings = store(docs.select("text").mapInArrow(_strings, "kind string, value string, n long")
+                    .groupBy("kind", "value").agg(F.sum("n").alias("n")), "credentials")
     learnt = {}
     for kind in KINDS:
-        rows = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
+        rows = strings.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
         if rows:
             learnt[kind] = FormatAutomaton([r["value"] for r in rows])
-    return learnt
+    pairs = strings.where("kind = 'pair'").collect()  # ALPHABET squared rows at most
+    return Formats(learnt, OrdinaryStrings({r["value"]: r["n"] for r in pairs}))
 
 
 def find_credentials(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
@@ -183,9 +237,7 @@ def find_credentials(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     formats = docs.sparkSession.sparkContext.broadcast(learn_formats(docs, examples))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def follows(value: str) -> bool:
-            return any(a.score(value) >= a.threshold for a in formats.value.values())
-
+        follows = formats.value.follows
         remembered = Remembered(follows)
         for batch in slices(batches, "text"):
             spans = []

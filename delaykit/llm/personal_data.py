@@ -3,10 +3,9 @@
 E-mail and IP addresses, card and phone numbers are found by pattern. A word
 near one of them can identify the same person all the same, wherever else it
 stands in a text with that entity. How much it tells
-is measured over the whole corpus: the pointwise mutual information of word
-and entity, as a share of the information that the entity itself carries. A
-word that reveals nearly all of it is removed, one that reveals much is
-replaced by its general form.
+is measured over the whole corpus: the bits that are still missing to know the
+entity once the word is known. A word that leaves hardly any is removed, one
+that leaves few is replaced by its general form.
 """
 
 from __future__ import annotations
@@ -38,11 +37,13 @@ NAME_REACH = 320
 #: Words on either side of an entity that are weighed, and letters a word needs.
 CONTEXT_WORDS, WORD_LETTERS = 8, 3
 WORD = re.compile(r"[^\W\d_]{%d,}" % WORD_LETTERS)
-#: Taken off the documents that a word and an entity share, and given back at the entity's base rate. One meeting
-#: is thus weak evidence in a small corpus, and strong evidence where the word is rare among very many documents.
-DISCOUNT = 0.85
-#: Shares of an entity's information from which a word is generalised, and removed.
-GENERALISE_FROM, REMOVE_FROM = 0.6, 0.85
+#: Standard errors taken off the share of a word's documents that have the entity, so that few meetings are weak evidence.
+CAUTION = 1.64
+#: Bits missing to the entity up to which a word is removed, and generalised.
+REMOVE_UP_TO, GENERALISE_UP_TO = 1.0, 2.0
+#: A word must make its entity this many times likelier than it is in any document, and their meetings must be less
+#: likely than this to be chance. The second only matters in tables of some hundred documents or fewer.
+LEAST_LIFT, LARGEST_CHANCE = 2.0, 0.01
 #: Bits of the filter that tells which words are near any entity; its size is fixed.
 FILTER_BITS = 1 << 24
 
@@ -180,8 +181,9 @@ def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Pairs of entity and word whose word gives the entity away, with what to do about the word.
 
     ``near`` has the words close to entities, with the row of their document.
-    A word's chance to stand with an entity is estimated from the documents
-    that have both and from all that have the word, so rare words count too.
+    The chance that a document with the word has the entity is the lower end of
+    its confidence interval (Wilson). It rests on the documents with the word
+    alone, so a corpus of any size judges the same meetings alike.
     """
     entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
     pairs = store(near.select("entity", "word", "slot", "row").distinct().groupBy("entity", "word", "slot")
@@ -190,10 +192,12 @@ def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     spread = _documents_with(docs, pairs.select("slot").distinct())
     of_word = F.greatest("documents", "together")
     of_entity = F.col("of_entity") / documents
-    chance = (F.col("together") - DISCOUNT + DISCOUNT * of_entity) / of_word
-    share = F.log(chance / of_entity) / -F.log(of_entity)
-    return (pairs.join(spread, "word").join(entities, "entity").where(F.col("of_entity") < documents)
-            .select("entity", "word", "slot", F.when(share >= REMOVE_FROM, "remove").when(share >= GENERALISE_FROM, "generalise")
+    seen, slack = F.col("together") / of_word, CAUTION ** 2 / of_word
+    chance = (seen + slack / 2 - CAUTION * F.sqrt((seen * (1 - seen) + slack / 4) / of_word)) / (1 + slack)
+    missing = -F.log2(chance)
+    return (pairs.join(spread, "word").join(entities, "entity")
+            .where((chance >= LEAST_LIFT * of_entity) & (F.pow(of_entity, "together") <= LARGEST_CHANCE))
+            .select("entity", "word", "slot", F.when(missing <= REMOVE_UP_TO, "remove").when(missing <= GENERALISE_UP_TO, "generalise")
                     .alias("kind")).where("kind is not null"))
 
 

@@ -307,3 +307,21 @@ def test_toxicity_of_an_empty_table(spark):
     docs, labels = documents(spark, ["a"]).limit(0), spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score(docs, toxicity.train(docs, labels)).count() == 0
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
+
+
+def test_card_numbers_are_no_credentials(spark):
+    rnd = random.Random(6)
+    keys = ["".join(rnd.choice("0123456789abcdef") for _ in range(40)) for _ in range(150)]  # made up for the test
+    numbers = ["".join(rnd.choice("0123456789") for _ in range(16)) for _ in range(150)]
+    texts = [f"token = {key} paid with {number}" for key, number in zip(keys, numbers)] + [f"the id {keys[0][:30]} is new"]
+    rows = {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in credentials.find_credentials(documents(spark, texts)).collect()}
+    assert all(rows[i] == ["assign", "hex"] for i in range(150)) and rows[150] == ["format"]
+
+
+def test_revealing_words_are_judged_alike_in_small_and_large_tables(spark):
+    own = ["message Zebulon zeb@mail.example.org message", "message Quillon q@mail.example.org", "Quillon", "Quillon", "message"]
+    marked = []
+    for n in (200, 3000):
+        texts = own + [f"{t} message" for t in made_up_texts(n, words=8)]
+        marked.append([marked_words(spark, texts, i) for i in (0, 1)])
+    assert marked == [[["Zebulon"], []]] * 2
