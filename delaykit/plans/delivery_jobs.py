@@ -40,6 +40,25 @@ def score_delivery(spark: SparkSession, data_dir: str, flights: DataFrame, means
     return md.TrainedModel("random_forest", model_path, predictions, report)
 
 
+def score_with_stored_means(spark: SparkSession, data_dir: str, means_path: str, model_path: str,
+                            folder: str | None = None) -> md.TrainedModel:
+    """Disruption predictions for the scoring year of the flight table, with a saved classifier and stored mean delays.
+
+    Earlier flights play no part. Flights whose carrier or origin has no stored
+    mean are left out, but count for the daily traffic. The predictions carry
+    the features that depend on other flights, as the model saw them.
+    """
+    if fj.read_stored_means(spark, means_path) is None:
+        raise FileNotFoundError(f"no mean delays are stored at {means_path}")
+    folder = folder or new_folder(spark, "scored-with-stored-means")
+    features = md.complete_rows(fj.build_scoring_features(spark, data_dir, means_path))
+    scored = PipelineModel.load(model_path).transform(features).select(
+        *md.IDS, "label", "flights_count", "airline_mean_delay", "origin_avg_dep_delay", "prediction")
+    predictions = write_parquet(scored, f"{folder}/predictions")
+    report = write_parquet(mt.classification_report("random_forest", predictions), f"{folder}/metrics")
+    return md.TrainedModel("random_forest", model_path, predictions, report)
+
+
 def delivery_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest and store the mean delays on the flight table, then score the delivered files with both."""
     tables = fj.training_tables(spark, data_dir)

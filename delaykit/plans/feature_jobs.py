@@ -97,6 +97,12 @@ def read_stored_means(spark: SparkSession, path: str) -> DataFrame | None:
     return stored.where(F.col("version") == newest).select(*MEANS_COLUMNS)
 
 
+def store_means(means: DataFrame, path: str) -> None:
+    """Store a long means table as the newest version under ``path``."""
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    write_csv(means.select(*MEANS_COLUMNS).coalesce(1), f"{path}/version={version}", header=True)
+
+
 def means_long_from_grain(grain: DataFrame, scoring_year: int = SCORING_YEAR) -> DataFrame:
     """The long means table from grain totals (see :func:`delaykit.operators.features.grain_totals`)."""
     c = ft.means_from_grain(grain, "carrier_id", "arr", scoring_year).select(
@@ -125,8 +131,7 @@ def materialized_means(spark: SparkSession, inp: Inputs, path: str, refresh: boo
         means = means_long_from_grain(grain, scoring_year)
     else:
         means = compute_means_long(training_rows(prepared_rows(inp), scoring_year))
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    write_csv(means.coalesce(1), f"{path}/version={version}", header=True)
+    store_means(means, path)
     return read_stored_means(spark, path)
 
 
