@@ -4,8 +4,9 @@ The stored table has two parts, both split by month. ``records`` holds every
 delivered record once. ``flights`` holds the newest record of each flight and
 how often the flight was delivered. An update reads and rewrites only the
 months that its records belong to, so its cost follows the delivery and not
-the history. Each update writes new files and commits them last; readers take
-the newest committed version of each month.
+the history. Each update writes new files and then a small table, ``months``,
+that names the newest version of every month. It is committed last. Readers
+take the newest one and open only the files it names.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ STATE = ["dep_delay_new", "arr_delay_new", "cancelled", "diverted", "distance"]
 RECORD_SCHEMA = ("year int, month int, day_of_month int, op_carrier string, flight_number int, origin string, "
                  "dest string, record_id bigint, loaded_at timestamp, " + ", ".join(f"{c} double" for c in STATE))
 CURRENT_SCHEMA = RECORD_SCHEMA + ", deliveries bigint"
+MONTHS_SCHEMA = "year int, month int, version string"
 CURRENT_COLUMNS = [*FLIGHT_KEYS, "record_id", "loaded_at", *STATE, "deliveries"]
 
 
@@ -33,11 +35,23 @@ def newest_records(records: DataFrame) -> DataFrame:
             .select(*FLIGHT_KEYS, "newest.*", "deliveries"))
 
 
+def _month_versions(spark: SparkSession, store: BatchStore) -> DataFrame:
+    """The version that holds the current flights of each month."""
+    newest = store.commits(spark).agg(F.max("attempt")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], MONTHS_SCHEMA)
+    return spark.read.schema(MONTHS_SCHEMA).parquet(store.path("months", 0, newest))
+
+
 def read_current_flights(spark: SparkSession, path: str) -> DataFrame:
     """The current record of each flight stored at ``path``; empty when nothing is stored."""
-    versions = BatchStore(path).read(spark, "flights", CURRENT_SCHEMA)
-    newest = versions.groupBy(*MONTH).agg(F.max("attempt").alias("attempt"))  # twelve rows a year
-    return versions.join(F.broadcast(newest), [*MONTH, "attempt"], "left_semi").select(*CURRENT_COLUMNS)
+    store = BatchStore(path)
+    months = _month_versions(spark, store).collect()  # twelve rows a year
+    folders = [f"{store.path('flights', 0, m['version'])}/year={m['year']}/month={m['month']}" for m in months]
+    if not folders:
+        return spark.createDataFrame([], CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+    return (spark.read.schema(CURRENT_SCHEMA).option("basePath", f"{store.out_dir}/flights").parquet(*folders)
+            .select(*CURRENT_COLUMNS))
 
 
 def update_current_flights(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
@@ -59,9 +73,11 @@ def update_current_flights(spark: SparkSession, records: DataFrame, path: str) -
     store.write(delivered.join(known, "record_id", "left_anti").hint("rebalance", *MONTH), "records", 0, attempt, MONTH)
 
     new = spark.read.schema(RECORD_SCHEMA).parquet(store.path("records", 0, attempt)).withColumn("deliveries", F.lit(1))
-    changed = F.broadcast(new.select(*MONTH).distinct())
-    before = read_current_flights(spark, path).join(changed, MONTH, "left_semi")
+    changed = new.select(*MONTH).distinct()
+    before = read_current_flights(spark, path).join(F.broadcast(changed), MONTH, "left_semi")
     merged = newest_records(before.unionByName(new))
     store.write(merged.hint("rebalance", *MONTH), "flights", 0, attempt, MONTH)
+    unchanged = _month_versions(spark, store).join(changed, MONTH, "left_anti")
+    store.write(changed.withColumn("version", F.lit(attempt)).unionByName(unchanged).coalesce(1), "months", 0, attempt)
     store.commit(spark, 0, attempt)
     return read_current_flights(spark, path)

@@ -12,7 +12,7 @@ from delaykit.plans.feature_jobs import training_tables
 from delaykit.session import new_folder
 from delaykit.sources import dimensions as dims
 from delaykit.sources import flight_csv as fc
-from delaykit.sources.tables import read_csv, read_table, write_csv
+from delaykit.sources.tables import read_csv, read_table, write_csv, write_parquet
 
 FEATURE_TABLE_SCHEMA = (
     "record_id bigint, review_id int, date_origin_id string, month int, day_of_month int, "
@@ -68,7 +68,9 @@ def csv_compact(spark: SparkSession, data_dir: str, path: str | None = None, sin
     ``single_file``; returns the merged rows (folder, line, is_header).
     """
     path = path or new_folder(spark, "compacted")
-    compacted = fc.compact_folders(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
+    merged = fc.compact_folders(read_table(spark, data_dir, "flight_csv_lines", spread_rows=True))
+    # Stored once: ordering the lines samples them first, and the caller reads them too.
+    compacted = write_parquet(merged, new_folder(spark, "merged-lines"))
     fc.write_compacted(compacted, path, single_file)
     return compacted.select("folder", "line", "is_header")
 

@@ -3,7 +3,8 @@
 Lines may arrive in any order, including a file's header (its line 1) after
 other lines of the file. Each micro-batch:
 
-1. records the first lines it brings (table ``headers``);
+1. records the first lines it brings (table ``headers``), and now and then
+   those of all earlier batches with them, so that later ones read few files;
 2. takes its lines plus the lines held back by the previous batch, and splits
    them into lines of files whose header is known and lines still waiting;
 3. parses the known ones exactly as the batch ingest does (table ``judged``,
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delaykit.sources import flight_csv as fc
-from delaykit.streaming.batches import KEYS, BatchStore, newest, stream_of
+from delaykit.streaming.batches import BatchStore, last_summary, newest, stream_of, sums_up
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 LINES = LINE_SCHEMA
@@ -37,10 +38,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, prefix: str = fc
         return
     attempt = store.new_attempt()
     lines = batch.where(F.col("file_name").startswith(prefix)).select("file_name", "line_no", "line").persist()
-    store.write(fc.file_headers(lines), "headers", batch_id, attempt)
-    known = store.read(spark, "headers", HEADERS, upto=batch_id - 1).drop(*KEYS).unionByName(
-        spark.read.parquet(store.path("headers", batch_id, attempt)))
-    waiting = store.read(spark, "pending", LINES, batch_id=batch_id - 1).drop(*KEYS)
+    earlier = store.read_batches(spark, "headers", HEADERS, last_summary(batch_id), batch_id - 1)
+    headers = fc.file_headers(lines)
+    if sums_up(batch_id):
+        headers = headers.unionByName(earlier).distinct()
+    store.write(headers, "headers", batch_id, attempt)
+    known = spark.read.schema(HEADERS).parquet(store.path("headers", batch_id, attempt)).unionByName(earlier).distinct()
+    waiting = store.read_batches(spark, "pending", LINES, batch_id - 1, batch_id - 1)
     candidates = lines.unionByName(waiting)
     known_files = known.select("file_name").distinct()
     ready = candidates.join(known_files, "file_name", "left_semi")

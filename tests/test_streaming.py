@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from delaykit.plans import feature_jobs
 from delaykit.sources import flight_csv as fc
 from delaykit.sources.tables import read_table
-from delaykit.streaming import aggregates, ingest
+from delaykit.streaming import aggregates, batches, ingest
 
 HEADER = "YEAR,MONTH,DAY_OF_MONTH,DAY_OF_WEEK,OP_CARRIER,TAIL_NUM,FL,ORIGIN,DEST,a,b,c,d,e,f,g,h,i,j,k,DISTANCE,"
 
@@ -68,9 +68,8 @@ def test_traffic_stream_counts_late_rows(spark, tiny):
 
 
 def test_batch_store_counts_a_replayed_batch_once(spark):
-    from delaykit.streaming.batches import BatchStore
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store = BatchStore(out)
+    store = batches.BatchStore(out)
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     schema = rows.schema
     # An attempt that wrote its rows but died before committing is never read.
@@ -104,3 +103,28 @@ def test_new_checkpoint_on_used_output_folder_loses_no_row(spark):
         ingest.start_flight_ingest(spark, f"{base}/{source}", f"{base}/out", f"{base}/{source}-checkpoint",
                                    available_now=True).awaitTermination()
     assert sorted((r.file_name, r.line_no) for r in ingest.ingested_flights(spark, f"{base}/out").collect()) == [(a, 2), (b, 2)]
+
+
+def test_a_batch_opens_few_commits_however_long_the_stream(spark):
+    store = batches.BatchStore(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "long")
+    for batch_id in range(70):
+        assert batch_id % 16 or store.committed_attempt(spark, batch_id) is None
+        store.commit(spark, batch_id, f"a{batch_id}")
+    for batch_id in (0, 30, 31, 32, 62, 63, 64, 69):
+        commits = store.commits(spark, batch_id)
+        assert sorted(map(tuple, commits.collect())) == sorted(("long", i, f"a{i}") for i in range(batch_id + 1))
+        assert store.committed_attempt(spark, batch_id) == f"a{batch_id}"
+    assert len(store.commits(spark, 62).inputFiles()) <= batches.SUMMARY_EVERY + 1
+    assert store.commits(spark).count() == 70 and store.streams(spark) == 1
+
+
+def test_headers_are_known_after_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(batches, "SUMMARY_EVERY", 3)
+    out, names = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [f"landing/modern/{x}.csv" for x in "ab"]
+    for batch_id in range(8):
+        rows = [(name, batch_id + 2, _line(1, "C1", "1.00")) for name in names]
+        if batch_id in (0, 4):  # the second file's header is late
+            rows.append((names[batch_id // 4], 1, HEADER))
+        ingest.ingest_batch(spark.createDataFrame(rows, ingest.LINE_SCHEMA), batch_id, out)
+        flights = {(r.file_name, r.line_no) for r in ingest.ingested_flights(spark, out).collect()}
+        assert flights == {(name, i + 2) for i in range(batch_id + 1) for name in names[:1 + (batch_id >= 4)]}
