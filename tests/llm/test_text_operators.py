@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from delaykit.llm import (
     chat_log, credentials, exact_copies, fingerprints, mixing, near_copies, packing, personal_data, token_counts, toxicity,
@@ -325,3 +328,120 @@ def test_revealing_words_are_judged_alike_in_small_and_large_tables(spark):
         texts = own + [f"{t} message" for t in made_up_texts(n, words=8)]
         marked.append([marked_words(spark, texts, i) for i in (0, 1)])
     assert marked == [[["Zebulon"], []]] * 2
+
+
+def pasted_texts(pieces: list[str], n: int, seed: int) -> list[str]:
+    """Texts of random pieces with nothing or a separator between them, so that patterns touch and overlap."""
+    rnd = random.Random(seed)
+    return ["".join(rnd.choice(pieces) + rnd.choice(["", "", " ", "\n", "."]) for _ in range(rnd.randint(1, 9))) for _ in range(n)]
+
+
+def test_credential_patterns_equal_plain_searches(spark):
+    pieces = ["password", "PassWd", "secret", "ToKen", "api_key", "APIKEY", '"', "'", ":", " = ", "=", "AKIA", "AKIA" + "Q7" * 6, "AKIAQ7",
+              "0123456789abcdef" * 2, "deadbeef", "x", "é", "日本", "a/b+c_d-e=", "\N{KELVIN SIGN}ey"]  # all made up for the test
+    texts = pasted_texts(pieces, 600, seed=11)
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    total = 0
+    for row in credentials.find_credentials(documents(spark, texts)).collect():
+        text = texts[row["doc_id"]]
+        plain = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+        plain += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        plain += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        plain.sort(key=lambda s: s[1])  # stable: kinds keep their order
+        assert [tuple(s) for s in row["secrets"] if s["kind"] != "format"] == plain
+        total += len(plain)
+    assert total > 300
+
+
+def test_personal_patterns_equal_plain_searches(spark):
+    pieces = ["a.b", "@", "c@d", "x@mail.example.org", ".org", "-", "10.0.0.7", "300.1.1.1", "001.2.3.255", "4111 1111 1111 1111",
+              "4111-1111-1111-1112", "1234", "0", "+1 (555) 010-9999", "+", "(", "+49 30 1", "é", "word"]  # all made up for the test
+    texts = pasted_texts(pieces, 600, seed=12)
+
+    def luhn(digits):
+        values = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(v // 10 + v % 10 for v in values) % 10 == 0
+
+    total = 0
+    for row in personal_data.find_personal_data(documents(spark, texts)).collect():
+        text = texts[row["doc_id"]]
+        plain = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        plain += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+                  if all(int(part) <= 255 for part in m[0].split("."))]
+        plain += [("card", *m.span()) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+                  if 13 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and luhn(digits)]
+        plain += [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+                  if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+        found = [tuple(s) for s in row["personal"] if s["kind"] in ("email", "ip", "card", "phone")]
+        assert sorted(found) == sorted(plain)
+        total += len(plain)
+    assert total > 300
+
+
+def test_pieces_equal_the_cut_tokens_of_the_library(spark, odd_texts, vocabulary):
+    library, expected = Tokenizer.from_str(vocabulary), set()
+    for i, text in enumerate(odd_texts):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        for start in range(0, len(ids), 256):
+            piece = np.array(ids[start:start + 256], "<u4")
+            expected.add((i, start // 256, start, len(piece), zlib.crc32(piece.tobytes())))
+    rows = packing.pack_documents(documents(spark, odd_texts), sequence_tokens=256).collect()
+    assert {(r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows} == expected
+
+
+def plain_budgets(leaves: dict[tuple, int], budget: float, epochs: int, weights: dict, path: tuple = ()) -> dict[tuple, float]:
+    """Split a budget among the children of ``path``; what full ones can't take goes to the others, then do the same below."""
+    depth = len(path) + 1
+    if depth > 3:
+        return {path: budget}
+    room = {}
+    for leaf, tokens in leaves.items():
+        if leaf[:depth - 1] == path:
+            room[leaf[:depth]] = room.get(leaf[:depth], 0) + tokens * epochs
+    given, still_open = {}, set(room)
+    while still_open:
+        share = (budget - sum(given.values())) / sum(weights.get(c, 1.0) for c in still_open)
+        full = {c for c in still_open if room[c] <= share * weights.get(c, 1.0)}
+        given |= {c: room[c] if full else share * weights.get(c, 1.0) for c in full or still_open}
+        still_open -= full or still_open
+    return {leaf: b for child, own in given.items() for leaf, b in plain_budgets(leaves, own, epochs, weights, child).items()}
+
+
+@pytest.mark.parametrize("share, epochs", [(0.3, 1), (0.9, 2)])
+def test_each_leaf_fills_the_budget_of_a_plain_split(spark, share, epochs):
+    rnd = random.Random(13)
+    rows = [(i, rnd.choice(["word ", "|a|b"]) * rnd.randint(0, 40), rnd.choice(["en", "en", "de", None]), rnd.choice("aaaab"))
+            for i in range(500)]
+    weights = {("prose",): 3.0, ("prose", "en"): 0.5, ("tables", "de"): 4.0}
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), share, epochs, weights).collect()
+    leaves = {}
+    for r in mixed:
+        assert r["tokens"] == max(1, -(-len(rows[r["doc_id"]][1]) // 4)) and 0 <= r["uses"] <= epochs
+        leaves.setdefault((r["domain"], r["lang"], r["source"]), []).append(r)
+    held = {leaf: sum(r["tokens"] for r in own) for leaf, own in leaves.items()}
+    budgets = plain_budgets(held, share * sum(held.values()), epochs, weights)
+    assert len(mixed) == 500 and len(leaves) == 12
+    for leaf, own in leaves.items():
+        unused = budgets[leaf] - sum(r["uses"] * r["tokens"] for r in own)
+        assert -1e-6 < unused < max(r["tokens"] for r in own)
+
+
+def test_conversations_equal_a_plain_replay(spark):
+    rnd = random.Random(14)
+    words = ["hi ", "<|im_end|>", "<\\|", "\n", "<|im_start|>assistant\n", "é", "", None]  # made-up chat turns
+    events, expected = [], {}
+    for conversation in range(30):
+        turns, learnt = "", ""
+        for message in range(rnd.randint(1, 5)):
+            role, text = rnd.choice(["user", "assistant", "system"]), ""
+            for seq in range(rnd.randint(1, 6)):
+                kind, said = rnd.choice(["delta", "delta", "edit", "regenerate"]) if seq else "open", rnd.choice(words)
+                text = (text if kind in ("open", "delta") else "") + (said or "")
+                events.append((conversation, message, seq, kind, role, said))
+            turns, learnt = f"{turns}{role}\n{text}\n", learnt + text * (role == "assistant")
+        expected[conversation] = (message + 1, hashlib.sha256(turns.encode()).hexdigest(), len(learnt),
+                                  hashlib.sha256(learnt.encode()).hexdigest())
+    rnd.shuffle(events)
+    log = spark.createDataFrame(events, "conv_id long, message int, seq int, event string, role string, text string")
+    digests = chat_log.conversation_digests(chat_log.format_conversations(log.repartition(5))).collect()
+    assert {r["conv_id"]: (r["n_turns"], r["turns_sha256"], r["loss_chars"], r["loss_sha256"]) for r in digests} == expected
