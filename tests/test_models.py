@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from sql_results import check_against_sql
@@ -129,3 +129,22 @@ def test_kmeans_laws(spark, tables):
     d_best = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
     assert np.all(d_own <= d_best + 1e-6 * (1 + d_best))
     assert d_own.sum() <= ((x - x.mean(axis=0)) ** 2).sum()
+
+
+def test_tasks_of_a_fit_read_a_bounded_number_of_rows(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id AS record_id", "1 AS review_id", "id % 2 AS label", "pmod(hash(id), 97) AS x", "id % 7 AS y")
+    forest = md.make_classifier("random_forest", numTrees=3, maxDepth=3)
+    pipeline, seen, fit = md.model_pipeline(forest, columns=["x", "y"]), [], Pipeline.fit
+
+    def watched(self, data, params=None):
+        seen.append((data.rdd.getNumPartitions(), (params or {}).get(forest.cacheNodeIds, True)))
+        return fit(self, data, params)
+
+    monkeypatch.setattr(Pipeline, "fit", watched)
+    md.fit(pipeline, rows)
+    monkeypatch.setattr(md, "TASK_ROWS", 25)
+    monkeypatch.setattr(md, "NODE_ID_ROWS", 1)
+    model = md.fit(pipeline, rows)
+    cores = spark.sparkContext.defaultParallelism
+    assert seen == [(max(4, cores), True), (max(40, cores), False)]
+    assert model.stages[-1].getNumTrees == 3
