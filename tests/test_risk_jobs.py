@@ -73,3 +73,17 @@ def test_stored_means_are_used_as_they_are(spark, sf001, tmp_path):
                                         "and airline_rating is not null").count() > 0
     assert {tuple(r) for r in scored.select(F.round("airline_mean_delay", 9), F.round("origin_avg_dep_delay", 9)).distinct().collect()} == {(1.0, 1.0)}
     assert fj.read_stored_means(spark, f"{tmp_path}/means").exceptAll(means).count() == 0
+
+
+def test_a_forest_is_not_fitted_with_many_small_tasks(spark, monkeypatch):
+    cores, used = spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(md, "fit", lambda pipeline, rows: used.append(rows.rdd.getNumPartitions()))
+    rows, before = spark.range(1000).selectExpr("id AS record_id", "1 AS review_id"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 20 * cores)
+        rj.fit_forest(rows)
+        monkeypatch.setattr(md, "TASK_ROWS", 10)
+        rj.fit_forest(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert used == [2 * cores, max(100, 2 * cores)]
