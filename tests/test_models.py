@@ -148,3 +148,12 @@ def test_tasks_of_a_fit_read_a_bounded_number_of_rows(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     assert seen == [(max(4, cores), True), (max(40, cores), False)]
     assert model.stages[-1].getNumTrees == 3
+
+
+def test_tasks_of_a_clustering_read_a_bounded_number_of_rows(spark, monkeypatch):
+    rows = spark.range(0, 600, 1, 2).selectExpr("id AS record_id", "1 AS review_id", "array(double(id % 3) * 100, double(id % 7)) AS features")
+    seen, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, data, params=None: seen.append(data.rdd.getNumPartitions()) or fit(self, data, params))
+    monkeypatch.setattr(md, "TASK_ROWS", 15)
+    assert md.kmeans_clusters(spark, rows).count() == 600
+    assert seen == [max(40, spark.sparkContext.defaultParallelism)]
