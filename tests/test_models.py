@@ -157,3 +157,20 @@ def test_tasks_of_a_clustering_read_a_bounded_number_of_rows(spark, monkeypatch)
     monkeypatch.setattr(md, "TASK_ROWS", 15)
     assert md.kmeans_clusters(spark, rows).count() == 600
     assert seen == [max(40, spark.sparkContext.defaultParallelism)]
+
+
+def test_trees_grow_on_many_rows_in_order(spark, monkeypatch):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS record_id", "1 AS review_id", "id % 2 AS label", "pmod(hash(id), 5) AS carrier_id",
+                                                "pmod(hash(id, 1), 9) AS origin_id")
+    forest = md.make_classifier("random_forest", numTrees=3, maxDepth=3)
+    pipeline, seen, fit = md.model_pipeline(forest, columns=["carrier_id", "origin_id"]), [], Pipeline.fit
+
+    def watched(self, data, params=None):
+        seen.append(data.select("carrier_id", "origin_id").rdd.glom().collect())
+        return fit(self, data, params)
+
+    monkeypatch.setattr(Pipeline, "fit", watched)
+    monkeypatch.setattr(md, "ORDERED_ROWS", 400)
+    md.fit(pipeline, rows)
+    assert all(task == sorted(task) for task in seen[0])
+    assert sorted(r for task in seen[0] for r in task) == sorted(rows.select("carrier_id", "origin_id").collect())
