@@ -174,3 +174,12 @@ def test_trees_grow_on_many_rows_in_order(spark, monkeypatch):
     md.fit(pipeline, rows)
     assert all(task == sorted(task) for task in seen[0])
     assert sorted(r for task in seen[0] for r in task) == sorted(rows.select("carrier_id", "origin_id").collect())
+
+
+def test_depth_is_chosen_on_ordered_rows(spark, tables, tmp_path, monkeypatch):
+    seen, fit = [], md.CrossValidator.fit
+    monkeypatch.setattr(md.CrossValidator, "fit", lambda self, data: seen.append(data.select(*md.ROW_ORDER).rdd.glom().collect()) or fit(self, data))
+    monkeypatch.setattr(md, "ORDERED_ROWS", 1)
+    found = md.tune_forest(spark, md.balanced_rows(tables.training), depths=(1,), folds=2, folder=f"{tmp_path}/tuned").first()
+    assert found.chosen and found.n_scored == sum(map(len, seen[0]))
+    assert all(task == sorted(task) for task in seen[0])
