@@ -8,6 +8,10 @@ The streams run in update mode; each micro-batch writes the groups it changed
 to the table ``updates`` of a :class:`~delaykit.streaming.batches.BatchStore`
 (a replayed batch counts once, nothing is overwritten), and the current table
 is the newest version of every group.
+
+Every part of the state is loaded, stored and written out in every micro-batch,
+however few groups it holds, so a new stream gets no more parts than the
+session has cores. A restarted stream keeps the number of its checkpoint.
 """
 
 from __future__ import annotations
@@ -53,7 +57,15 @@ def _start(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = agg.sparkSession
+    setting = "spark.sql.shuffle.partitions"
+    tasks = spark.conf.get(setting)
+    # A stream copies the session's settings when it starts.
+    spark.conf.set(setting, min(int(tasks), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, tasks)
 
 
 def flight_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -67,6 +67,23 @@ def test_traffic_stream_counts_late_rows(spark, tiny):
     assert streamed == sorted(map(tuple, batch.collect()))
 
 
+def test_traffic_state_has_no_more_parts_than_cores(spark, tiny):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inp, setting = feature_jobs.load_inputs(spark, tiny), "spark.sql.shuffle.partitions"
+    inp.flights.write.parquet(f"{base}/src")
+    before, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, cores + 5)
+    try:
+        query = aggregates.start_daily_traffic(
+            spark, aggregates.flight_stream(spark, f"{base}/src", inp.flights.schema), inp.carriers, inp.airports, inp.reviews,
+            f"{base}/out", f"{base}/cp", available_now=True)
+        query.awaitTermination()
+        assert spark.conf.get(setting) == str(cores + 5)
+    finally:
+        spark.conf.set(setting, before)
+    assert {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators} == {cores}
+
+
 def test_batch_store_counts_a_replayed_batch_once(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     store = batches.BatchStore(out)
