@@ -38,8 +38,9 @@ def score_batch(batch: DataFrame, batch_id: int, inputs: Inputs, model: Pipeline
                                lookup_frames=inputs.lookups())
             .where(F.col("year") == scoring_year))
     # Stored by day, so recounting the touched days reads only their folders
-    # (dynamic partition pruning of the semi-join below).
-    store.write(rows, "rows", batch_id, attempt, partition_by=["month", "day_of_month"])
+    # (dynamic partition pruning of the semi-join below). A day's rows meet in
+    # one task first, so that it gets one file and not one from every task.
+    store.write(rows.repartition("month", "day_of_month"), "rows", batch_id, attempt, partition_by=["month", "day_of_month"])
     fresh = spark.read.schema(rows.schema).parquet(store.path("rows", batch_id, attempt))
     earlier = store.read(spark, "rows", rows.schema, upto=batch_id - 1).select(*rows.columns)
     touched = fresh.select(*ft.DAY_KEYS).distinct()

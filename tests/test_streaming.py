@@ -6,13 +6,14 @@ The CSV lines and flight rows here are made up for the tests.
 from __future__ import annotations
 
 import tempfile
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from delaykit.plans import feature_jobs
 from delaykit.sources import flight_csv as fc
 from delaykit.sources.tables import read_table
-from delaykit.streaming import aggregates, batches, ingest
+from delaykit.streaming import aggregates, batches, ingest, scoring
 
 HEADER = "YEAR,MONTH,DAY_OF_MONTH,DAY_OF_WEEK,OP_CARRIER,TAIL_NUM,FL,ORIGIN,DEST,a,b,c,d,e,f,g,h,i,j,k,DISTANCE,"
 
@@ -84,6 +85,17 @@ def test_traffic_state_has_no_more_parts_than_cores(spark, tiny):
     assert {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators} == {cores}
 
 
+def test_scoring_stores_a_day_of_a_batch_as_one_file(spark, tiny):
+    out, inp = tempfile.mkdtemp(prefix="run-", dir="/tmp"), feature_jobs.load_inputs(spark, tiny)
+    model = SimpleNamespace(transform=lambda rows: rows.withColumn("prediction", F.lit(0.0)))
+    means = spark.createDataFrame([], "entity string, entity_id int, mean_delay double")
+    # All flights are moved to two days, made up for the test.
+    days = {"year": F.lit(2019), "month": F.lit(1), "day_of_month": (F.col("record_id") % 2 + 1).cast("int")}
+    scoring.score_batch(inp.flights.withColumns(days).repartition(4), 0, inp, model, means, out)
+    stored = spark.read.parquet(f"{out}/rows")
+    assert stored.select("month", "day_of_month").distinct().count() == len(stored.inputFiles()) == 2
+
+
 def test_batch_store_counts_a_replayed_batch_once(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     store = batches.BatchStore(out)
